@@ -106,8 +106,12 @@ def field(name: str) -> Column:
     return F.get(F.col("fields"), BILL_FIELDS[name])
 
 
-def bills_with_fields(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Valid, de-duplicated bills with the standard columns plus any ``extra`` named fields."""
+def bills_with_fields(messages: DataFrame, extra: tuple[str, ...] = (), dedupe: bool = True) -> DataFrame:
+    """Valid bills with the standard columns plus any ``extra`` named fields.
+
+    With ``dedupe`` the result has one row per message key.  Streams pass
+    ``dedupe=False`` after removing copies with a watermark of their own.
+    """
     parsed = with_fields(messages).where(F.col("n_fields") == BILL_FIELD_COUNT)
     cols = [
         F.col("topic"), F.col("partition"), F.col("offset"), F.col("timestamp").alias("ts"),
@@ -121,7 +125,8 @@ def bills_with_fields(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataF
             cols.append(F.col("key"))
         else:
             cols.append(field(name).alias(name))
-    return distinct_messages(parsed.select(*cols))
+    out = parsed.select(*cols)
+    return distinct_messages(out) if dedupe else out
 
 
 def parse_bills(messages: DataFrame) -> DataFrame:
