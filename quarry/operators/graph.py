@@ -9,16 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import shared_dir
+from quarry.session import cut_lineage as _cut
 
 MAX_ROUNDS = 200
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``(node, component)``: each node labelled with the smallest id of its connected component.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.operators.graph import _cut
+from quarry.session import cut_lineage as _cut
 
 
 def clean_words(words: DataFrame, col: str = "word") -> DataFrame:

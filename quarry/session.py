@@ -59,3 +59,9 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), "quarry", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return it with a fresh, short plan."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
