@@ -140,8 +140,13 @@ def _lcp(sa: np.ndarray, levels: list[np.ndarray]) -> np.ndarray:
     return lcp
 
 
+def code_points(text: str) -> np.ndarray:
+    """The Unicode code points of ``text`` as an integer array."""
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.int64)
+
+
 def suffix_rows(text: str) -> tuple[np.ndarray, np.ndarray]:
-    codes = np.array([ord(c) for c in text], dtype=np.int64)
+    codes = code_points(text)
     sa, levels = _suffix_array(codes)
     return sa, _lcp(sa, levels)
 
@@ -150,18 +155,22 @@ def suffix_arrays(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """``(doc_id, rank, pos, lcp)`` for every suffix of every non-empty text."""
 
     def build(batches):
-        import pandas as pd
+        import pyarrow as pa
 
-        for pdf in batches:
-            for doc_id, text in zip(pdf[id_col], pdf[text_col]):
+        for batch in batches:
+            ids = batch.column(0).to_pylist()
+            texts = batch.column(1).to_pylist()
+            for doc_id, text in zip(ids, texts):
                 if text is None or len(text) == 0:
                     continue
                 sa, lcp = suffix_rows(text)
-                yield pd.DataFrame({"doc_id": np.full(len(sa), doc_id, dtype=np.int64),
-                                    "rank": np.arange(len(sa), dtype=np.int64), "pos": sa.astype(np.int64), "lcp": lcp})
+                n = len(sa)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(n, doc_id, dtype=np.int64)), pa.array(np.arange(n, dtype=np.int64)),
+                     pa.array(sa.astype(np.int64)), pa.array(lcp)], names=["doc_id", "rank", "pos", "lcp"])
 
     schema = "doc_id bigint, rank bigint, pos bigint, lcp bigint"
-    return docs.select(F.col(id_col), F.col(text_col)).mapInPandas(build, schema)
+    return docs.select(F.col(id_col).cast("bigint"), F.col(text_col)).mapInArrow(build, schema)
 
 
 def longest_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -93,6 +93,26 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(MESSAGE_KEY)
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """One row per message key for rows that carry the key.
+
+    Copies of a message are identical in every column, so removing repeated
+    whole rows equals keeping one row per key.  Grouping on all columns runs
+    as a hash aggregate with map-side partial de-duplication, where keeping
+    the first of each string column would need a sort.
+    """
+    return rows.distinct()
+
+
+def valid_line(text: Column, n_fields: int = BILL_FIELD_COUNT) -> Column:
+    """True when ``text``, trailing commas removed, splits into exactly ``n_fields`` fields.
+
+    One pass of a linear pattern: n-1 separators, then a non-empty last field,
+    then only commas to the end.
+    """
+    return F.coalesce(text.rlike(r"\A[^,]*(?:,[^,]*){%d},[^,]+,*\z" % (n_fields - 2)), F.lit(False))
+
+
 def with_fields(messages: DataFrame) -> DataFrame:
     """Adds ``text`` (decoded value), ``fields`` and ``n_fields`` (null for a null value)."""
     return (
@@ -112,7 +132,8 @@ def bills_with_fields(messages: DataFrame, extra: tuple[str, ...] = (), dedupe:
     With ``dedupe`` the result has one row per message key.  Streams pass
     ``dedupe=False`` after removing copies with a watermark of their own.
     """
-    parsed = with_fields(messages).where(F.col("n_fields") == BILL_FIELD_COUNT)
+    text = messages.withColumn("text", decoded("value"))
+    parsed = text.where(valid_line(F.col("text"))).withColumn("fields", split_line(F.col("text")))
     cols = [
         F.col("topic"), F.col("partition"), F.col("offset"), F.col("timestamp").alias("ts"),
         field("bill_no").alias("bill_no"), field("bill_time").alias("bill_time"),
@@ -126,7 +147,7 @@ def bills_with_fields(messages: DataFrame, extra: tuple[str, ...] = (), dedupe:
         else:
             cols.append(field(name).alias(name))
     out = parsed.select(*cols)
-    return distinct_messages(out) if dedupe else out
+    return distinct_rows(out) if dedupe else out
 
 
 def parse_bills(messages: DataFrame) -> DataFrame:
