@@ -292,3 +292,58 @@ SELECT * FROM s WHERE settle_date > CAST(bill_ts AS DATE) + 1 OR lag > INTERVAL
 BILL_JSON_LINES_KEYS_SQL = BILLS_CTE + """
 SELECT topic, "partition", "offset", account AS account_back FROM bills
 """
+
+MESSAGES_CTE = """
+WITH msg AS (
+  SELECT DISTINCT topic, "partition", "offset", key, value FROM bill_messages
+), dec AS (
+  SELECT *, decode(unhex(replace(hex(value), 'FFFE', 'EFBFBDEFBFBD'))) AS text,
+         decode(unhex(replace(hex(key), 'FFFE', 'EFBFBDEFBFBD'))) AS key_text FROM msg
+), tagged AS (
+  SELECT *, CASE WHEN value IS NOT NULL THEN len(string_split(regexp_replace(text, ',+$', ''), ',')) END AS n_fields
+  FROM dec
+)
+"""
+
+BILL_SPLIT_VALID_REJECTS_SQL = MESSAGES_CTE + """
+SELECT topic, "partition", "offset", CASE WHEN n_fields = 21 THEN 'bills' ELSE 'rejects' END AS target,
+       CAST(n_fields AS INTEGER) AS n_fields
+FROM tagged
+"""
+
+BILL_STREAM_ECHO_SQL = MESSAGES_CTE + """
+SELECT topic, "partition", "offset", key_text, text AS value_text FROM tagged
+"""
+
+BILL_FIELD_ARRAYS_SQL = MESSAGES_CTE + """
+, f AS (SELECT topic, "partition", "offset", string_split(text, ',') AS fields FROM tagged WHERE value IS NOT NULL)
+SELECT topic, "partition", "offset", fields, CAST(len(fields) AS INTEGER) AS n_fields,
+       list_contains(fields, '') AS has_empty,
+       MAP {'bill_no': fields[1], 'account': fields[4], 'amount': fields[3]} AS named
+FROM f
+"""
+
+BILL_STATUS_OVERWRITE_SQL = BILLS_CTE + """
+SELECT status, count(*) FILTER (WHERE status NOT IN ('REVERSED', 'FAILED') OR amount <> '') AS n_rows
+FROM bills GROUP BY status
+HAVING count(*) FILTER (WHERE status NOT IN ('REVERSED', 'FAILED') OR amount <> '') > 0
+"""
+
+BILL_TABLE_APPEND_SQL = BILLS_CTE + """
+SELECT topic, "partition", "offset", bill_no, amount, nullif(settle_day, '') AS settle_day FROM bills
+"""
+
+BILL_STREAM_FILE_SINK_SQL = BILLS_CTE + """
+SELECT topic, "partition", "offset", bill_no, amount, account, counterparty, status,
+       nullif(settle_day, '') AS settle_day
+FROM bills
+"""
+
+BILL_HOURLY_EVENT_COUNTS_SQL = BILLS_CTE + """
+SELECT account, date_trunc('hour', bill_ts) AS hour, count(*) AS n_bills, CAST(sum(amt) AS DECIMAL(20,2)) AS total_amount
+FROM bills WHERE bill_ts IS NOT NULL GROUP BY 1, 2
+"""
+
+BILL_CHANNEL_LIVE_COUNTS_SQL = BILLS_CTE + """
+SELECT channel, count(*) AS n_bills, CAST(sum(amt) AS DECIMAL(20,2)) AS total_amount FROM bills GROUP BY channel
+"""
