@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from quarry.operators.grouping import group_transpose
 from quarry.operators.order_stats import kth_smallest
 from quarry.operators.positions import dense_positions, hash_bucket
+from quarry.operators.timeline import neighbours, rolling_sums
 from quarry.session import use_utc
 from quarry.sources import bills as B
 from quarry.sources.tables import load
@@ -178,30 +179,29 @@ _TIMED_ORDER = ["bill_ts", "topic", "partition", "offset"]
 
 
 def account_bill_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Previous and next bill of the same account in bill-time order, and the gap to the previous one."""
-    b = _timed_bills(spark, tables_dir)
-    w = Window.partitionBy("account").orderBy(*_TIMED_ORDER)
-    prev_ts = F.lag("bill_ts").over(w)
-    return b.select(
-        *_key_cols(), "account",
-        F.lag("bill_no").over(w).alias("prev_bill_no"),
-        F.lead("bill_no").over(w).alias("next_bill_no"),
-        (F.unix_seconds("bill_ts") - F.unix_seconds(prev_ts)).alias("gap_seconds"),
-        F.first("bill_no").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("first_bill_no"),
-    )
+    """Previous and next bill of the same account in bill-time order, and the gap to the previous one.
+
+    Windows run per (account, hour) and are stitched across hours, so an
+    account holding a large share of the bills is spread over its hours.
+    """
+    b = _timed_bills(spark, tables_dir).select(*_key_cols(), "account", "bill_ts", "bill_no")
+    n = neighbours(b, "account", "bill_ts", ["topic", "partition", "offset"], "bill_no")
+    return n.select(*_key_cols(), "account", F.col("prev_value").alias("prev_bill_no"),
+                    F.col("next_value").alias("next_bill_no"), "gap_seconds", F.col("first_value").alias("first_bill_no"))
 
 
 def account_rolling_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running, five-bill and one-hour sums of each account's amounts in bill-time order."""
-    b = _timed_bills(spark, tables_dir).withColumn("amt", _amount()).withColumn("sec", F.unix_seconds("bill_ts"))
-    w = Window.partitionBy("account").orderBy(*_TIMED_ORDER)
-    hour = Window.partitionBy("account").orderBy("sec").rangeBetween(-3600, 0)
-    return b.select(
-        *_key_cols(), "account",
-        F.sum("amt").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("decimal(22,2)").alias("running"),
-        F.sum("amt").over(w.rowsBetween(-4, 0)).cast("decimal(22,2)").alias("last5"),
-        F.sum("amt").over(hour).cast("decimal(22,2)").alias("last_hour"),
-    )
+    """Running, five-bill and one-hour sums of each account's amounts in bill-time order.
+
+    Windows run per (account, hour); the running total and the five-bill sum
+    take what they need from earlier hours through per-hour summaries, and the
+    one-hour sum sees the previous hour's bills copied in as context.
+    """
+    b = _timed_bills(spark, tables_dir).select(*_key_cols(), "account", "bill_ts", _amount().alias("amt"))
+    r = rolling_sums(b, "account", "bill_ts", ["topic", "partition", "offset"], "amt", n_rows=5, range_seconds=3600)
+    return r.select(*_key_cols(), "account", F.col("running").cast("decimal(22,2)").alias("running"),
+                    F.col("last_n").cast("decimal(22,2)").alias("last5"),
+                    F.col("last_range").cast("decimal(22,2)").alias("last_hour"))
 
 
 def account_status_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
