@@ -478,15 +478,17 @@ def shuffle_bills(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataF
 def bill_export_sorted(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Write bills sorted by account and arrival within each output file (no global sort), then read back.
 
-    Rows are hash-partitioned by account and sorted inside each partition
-    (SORT BY); ``file_pos`` is the row's place in its file.
+    Rows are range-partitioned on (account, topic, partition, offset), so each
+    file holds a contiguous key range and a dominant account spreads over
+    several files, then sorted inside each partition only (SORT BY).
+    ``file_pos`` is the row's place in its file.
     """
     from quarry.session import scratch_path
 
     out_path = out_path or scratch_path(spark, "bill_export_sorted")
     b = bills(spark, tables_dir).select(*_key_cols(), "account")
-    (b.repartition("account").sortWithinPartitions("account", "topic", "partition", "offset")
-     .write.mode("errorifexists").parquet(out_path))
+    order = ["account", "topic", "partition", "offset"]
+    b.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("errorifexists").parquet(out_path)
     back = spark.read.parquet(out_path).withColumn("_file", F.input_file_name())
     # Each file was written in this order, so a row's rank in it is its place in the file.
     w = Window.partitionBy("_file").orderBy("account", "topic", "partition", "offset")

@@ -54,7 +54,8 @@ def test_max_sum_segment(spark):
         seqs[k] = [rnd.randint(-5, 5) for _ in range(rnd.randint(1, 12))]
     rows = [(k, t, x) for k, xs in seqs.items() for t, x in enumerate(xs)]
     df = spark.createDataFrame(rows, "key bigint, t bigint, x bigint")
-    got = {r.key: (r.best, r.start_t, r.end_t) for r in max_sum_segment(df, "key", "t", "x").collect()}
-    assert got[1] == (11, 0, 6)
-    for k, xs in seqs.items():
-        assert got[k] == _brute_segment(xs), (k, xs)
+    for width in (3_600_000, 3, 1):
+        got = {r.key: (r.best, r.start_t, r.end_t) for r in max_sum_segment(df, "key", "t", "x", width).collect()}
+        assert got[1] == (11, 0, 6)
+        for k, xs in seqs.items():
+            assert got[k] == _brute_segment(xs), (width, k, xs)
