@@ -6,15 +6,15 @@ from __future__ import annotations
 
 import uuid
 
-import pandas as pd
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.registered import register
 from quarry.plans.bills import bills, messages
 from quarry.session import scratch_path
 from quarry.sources import bills as B
 
+
 def split_valid_rejects(msgs: DataFrame, out_path: str) -> None:
     """Scan the messages once and write one dataset partitioned by ``target`` (bills / rejects).
 
@@ -64,26 +64,6 @@ def bill_table_append(spark: SparkSession, tables_dir: str, out_path: str | None
     return spark.table(name).select("topic", "partition", "offset", "bill_no", "amount", F.col("settle_day").cast("string"))
 
 
-def register_bill_functions(spark: SparkSession) -> None:
-    """Register ``mask_code`` (a SQL function) and ``sum_squares`` (a grouped aggregate) in the session.
-
-    ``mask_code`` keeps the first 2 and last 4 characters of a code and
-    replaces each one between with ``*``; codes of 6 or fewer characters stay.
-    """
-    spark.sql("""
-        CREATE OR REPLACE TEMPORARY FUNCTION mask_code(code STRING) RETURNS STRING
-        RETURN CASE WHEN char_length(code) <= 6 THEN code
-                    ELSE concat(left(code, 2), repeat('*', char_length(code) - 6), right(code, 4)) END
-    """)
-    spark.udf.register("sum_squares", F.pandas_udf(_sum_squares_impl, "double"))
-
-
-def _sum_squares_impl(v: pd.Series) -> float:
-    s = pd.to_numeric(v, errors="coerce").dropna()
-    return float((s * s).sum()) if len(s) else None
-
-
-
 # Buckets a hot account is spread over before its partial sums are added up.
 SALT_BUCKETS = 64
 
@@ -94,7 +74,7 @@ def masked_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     The aggregate runs per (account, salt) so a dominant account is split over
     many groups; the partial sums of squares are then added.
     """
-    register_bill_functions(spark)
+    register(spark)
     b = bills(spark, tables_dir).withColumn(
         "_salt", F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(SALT_BUCKETS)))
     part = b.groupBy("account", "_salt").agg(F.expr("sum_squares(amount)").alias("_sq"))
