@@ -49,13 +49,17 @@ def names_text(items: Column) -> Column:
     return F.concat(F.lit("["), F.array_join(names, ", "), F.lit("]"))
 
 
-def model_tail_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final per-creation-time name lists once every row has been read."""
-    r = model_rows(spark, tables_dir)
-    g = r.groupBy("creatTime").agg(F.collect_list(F.struct("id", "name")).alias("_items"))
+def names_text_by_time(rows: DataFrame) -> DataFrame:
+    """Per creation time, its non-null names in id order as ``'[a, b]'``."""
+    g = rows.groupBy("creatTime").agg(F.collect_list(F.struct("id", "name")).alias("_items"))
     return g.select("creatTime", names_text(F.col("_items")).alias("names"))
 
 
+def model_tail_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final per-creation-time name lists once every row has been read (batch form)."""
+    return names_text_by_time(model_rows(spark, tables_dir))
+
+
 def model_changelog_sink(spark: SparkSession, tables_dir: str, max_rows: int = TAIL_BATCH_ROWS) -> DataFrame:
     """The rows an update-mode tail appends: per batch, each creation time it touched with its names so far."""
     r = with_tail_batch(model_rows(spark, tables_dir).select("id", "name", "creatTime"), max_rows)
@@ -86,3 +90,21 @@ def merge_latest(current: DataFrame, updates: DataFrame) -> DataFrame:
 def model_latest_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current row of each model name."""
     return latest_by_name(model_rows(spark, tables_dir))
+
+
+def model_tail_names_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per creation time, the names list once the streaming tail has read every row."""
+    from quarry.session import scratch_path
+    from quarry.streaming.model_tail import latest_names, tail_model_table
+
+    out_dir = out_dir or scratch_path(spark, "model_tail")
+    return latest_names(spark, tail_model_table(spark, model_rows(spark, tables_dir), out_dir))
+
+
+def model_changelog_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The table the streaming tail appends to: per batch, each creation time it touched with its names so far."""
+    from quarry.session import scratch_path
+    from quarry.streaming.model_tail import changelog_rows, tail_model_table
+
+    out_dir = out_dir or scratch_path(spark, "model_changelog")
+    return changelog_rows(spark, tail_model_table(spark, model_rows(spark, tables_dir), out_dir))
