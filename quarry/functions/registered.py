@@ -10,10 +10,17 @@
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+# Functions of this module run inside Python tasks; ship them with the tasks by
+# value so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MASK_CODE_SQL = """
 CREATE OR REPLACE TEMPORARY FUNCTION mask_code(code STRING) RETURNS STRING
 RETURN CASE WHEN char_length(code) <= 6 THEN code

@@ -12,13 +12,20 @@ A document is one row, so no shuffle is needed; every text is processed whole.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.session import cut_lineage as _cut
 
+# Functions of this module run inside Python tasks; ship them with the tasks by
+# value so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def clean_words(words: DataFrame, col: str = "word") -> DataFrame:
     """Words trimmed of white space and lower-cased; nulls, empty strings and repeats dropped."""

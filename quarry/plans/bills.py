@@ -22,21 +22,21 @@ from quarry.operators.positions import dense_positions, hash_bucket
 from quarry.operators.timeline import neighbours, rolling_sums
 from quarry.session import use_utc
 from quarry.sources import bills as B
-from quarry.sources.tables import load
+from quarry.sources.tables import load, spread
 
 def _amount() -> Column:
     """The bill amount as ``DECIMAL(18,2)``, null when empty or not a number."""
     return B.as_decimal(F.col("amount"))
 
 
-def bills(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw bill messages, spread over the cores when the files give fewer scan tasks."""
     use_utc(spark)
-    return B.bills_with_fields(load(spark, tables_dir, "bill_messages"), extra)
+    return spread(load(spark, tables_dir, "bill_messages"))
 
 
-def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
-    return load(spark, tables_dir, "bill_messages")
+def bills(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    return B.bills_with_fields(messages(spark, tables_dir), extra)
 
 
 def _key_cols() -> list[Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import text as X
-from quarry.sources.tables import load
+from quarry.sources.tables import load, spread
 
 HIGH_DEGREE = 15
 
@@ -55,9 +55,9 @@ def shortest_chain(spark: SparkSession, tables_dir: str, first: str | None = Non
 
 def suffix_array(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its suffixes in sorted order with the common prefix length to the previous one."""
-    return X.suffix_arrays(load(spark, tables_dir, "documents"))
+    return X.suffix_arrays(spread(load(spark, tables_dir, "documents").select("doc_id", "text")))
 
 
 def longest_repeat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per non-empty document, the longest passage occurring at least twice."""
-    return X.longest_repeats(load(spark, tables_dir, "documents"))
+    return X.longest_repeats(spread(load(spark, tables_dir, "documents").select("doc_id", "text")))

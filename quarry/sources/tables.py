@@ -12,3 +12,17 @@ def table_path(tables_dir: str, name: str) -> str:
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``tables_dir`` (one Parquet file or folder per table)."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's default parallelism when the scan gives fewer tasks.
+
+    A table stored in a few large row groups is read by a few tasks; per-row
+    work on it (parsing, per-document operators) then uses only those cores.
+    On inputs already split into at least as many partitions as cores, the
+    plan is left alone and no shuffle is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
