@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.grouping import group_transpose
 from quarry.operators.order_stats import kth_smallest
 from quarry.operators.positions import dense_positions, hash_bucket
 from quarry.operators.timeline import neighbours, rolling_sums
@@ -175,9 +174,6 @@ def _timed_bills(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] =
     return bills(spark, tables_dir, extra).where(F.col("bill_ts").isNotNull())
 
 
-_TIMED_ORDER = ["bill_ts", "topic", "partition", "offset"]
-
-
 def account_bill_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Previous and next bill of the same account in bill-time order, and the gap to the previous one.
 
@@ -499,12 +495,8 @@ def bill_export_sorted(spark: SparkSession, tables_dir: str, out_path: str | Non
 
 def bill_group_transpose(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account, counterparties and amounts as aligned lists in message order."""
-    b = bills(spark, tables_dir)
-    return group_transpose(
-        b, ["account"], ["topic", "partition", "offset"],
-        {"counterparties": "counterparty", "amounts": "amount"},
-        split=["topic", "partition"], count_name="n_bills",
-    ).select("account", "n_bills", "counterparties", "amounts")
+    return B.transpose_by_account(bills(spark, tables_dir), count_name="n_bills").select(
+        "account", "n_bills", "counterparties", "amounts")
 
 
 def bill_offset_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:

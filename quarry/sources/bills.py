@@ -57,6 +57,29 @@ BILL_COLUMNS = [
 
 BILL_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# Offsets per list piece when a key's bills are collected in message order.
+OFFSET_SPAN = 1_000_000
+
+
+def offset_span(col: str = "offset") -> Column:
+    """Range of ``OFFSET_SPAN`` offsets a message falls in; grows with the offset inside a partition."""
+    return F.floor(F.col(col) / OFFSET_SPAN).cast("bigint")
+
+
+def transpose_by_account(bills: DataFrame, count_name: str | None = None) -> DataFrame:
+    """Per account, counterparties and amounts as aligned lists in message order.
+
+    Pieces are collected and sorted per (account, topic, partition, offset
+    range) and then concatenated, so an account holding a large share of the
+    messages, even in one partition, is sorted by many tasks.
+    """
+    from quarry.operators.grouping import group_transpose
+
+    return group_transpose(
+        bills.withColumn("_span", offset_span()), ["account"], ["topic", "partition", "_span", "offset"],
+        {"counterparties": "counterparty", "amounts": "amount"}, split=["topic", "partition", "_span"],
+        count_name=count_name)
+
 
 def decoded(col: str | Column) -> Column:
     """Binary as UTF-8 text, each invalid byte replaced by U+FFFD."""

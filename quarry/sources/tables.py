@@ -22,7 +22,10 @@ def spread(df: DataFrame) -> DataFrame:
     On inputs already split into at least as many partitions as cores, the
     plan is left alone and no shuffle is added.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to partitions (Spark Connect) keep the plan as it is.
+        return df
+    return df.repartition(cores) if parts < cores else df
