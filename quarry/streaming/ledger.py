@@ -42,6 +42,29 @@ def resume_from_positions(messages: DataFrame, positions: DataFrame) -> DataFram
     return joined.where(keep).drop("next_offset")
 
 
+def partition_lag(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """Consumer lag per topic partition against stored positions.
+
+    Returns ``end_offset`` (newest offset + 1), ``next_offset`` (the stored
+    position, or the partition's first offset when none is stored),
+    ``lag_offsets`` (offsets between the two, never negative) and
+    ``pending_messages`` (distinct offsets at or after the position).
+    Positions for partitions with no messages have nothing to report and are
+    left out.  ``positions`` is broadcast (bounded by the number of topic
+    partitions); the aggregate shuffles one partial row per partition and task.
+    """
+    p = positions.select(*POSITION_KEY, F.col("next_offset").alias("_pos"))
+    joined = messages.select(*POSITION_KEY, "offset").join(F.broadcast(p), POSITION_KEY, "left")
+    pending = F.col("_pos").isNull() | (F.col("offset") >= F.col("_pos"))
+    agg = joined.groupBy(*POSITION_KEY).agg(
+        (F.max("offset") + 1).alias("end_offset"),
+        F.coalesce(F.max("_pos"), F.min("offset")).alias("next_offset"),
+        F.count_distinct(F.when(pending, F.col("offset"))).alias("pending_messages"),
+    )
+    lag = F.greatest(F.col("end_offset") - F.col("next_offset"), F.lit(0))
+    return agg.select(*POSITION_KEY, "end_offset", "next_offset", lag.alias("lag_offsets"), "pending_messages")
+
+
 def save_ledger(spark: SparkSession, ledger: DataFrame, path: str, previous: str | None = None) -> None:
     """Write the ledger to ``path``, replacing the positions of the partitions it covers.
 

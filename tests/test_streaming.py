@@ -3,7 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 from quarry.streaming import bills as S
-from quarry.streaming.ledger import offset_ledger, resume_from_positions
+from quarry.streaming.ledger import offset_ledger, partition_lag, resume_from_positions
 from tests.helpers import MESSAGE_SCHEMA, bill_line, message
 
 
@@ -44,6 +44,23 @@ def test_resume_from_positions(spark):
     assert got == [(0, 2), (0, 3), (1, 0), (1, 1)]
 
 
+def test_partition_lag_against_positions(spark):
+    # Partition 0 has a position with a repeated offset after it, partition 1
+    # none, and partition 7 a position but no messages.
+    msgs = spark.createDataFrame(_batch([0, 1, 2, 3, 3, 6]) + _batch([4, 5], part=1), MESSAGE_SCHEMA)
+    pos = spark.createDataFrame([("flow-bills", 0, 2), ("flow-bills", 7, 0)], "topic string, partition int, next_offset bigint")
+    got = sorted((r.partition, r.end_offset, r.next_offset, r.lag_offsets, r.pending_messages)
+                 for r in partition_lag(msgs, pos).collect())
+    assert got == [(0, 7, 2, 5, 3), (1, 6, 4, 2, 2)]
+
+
+def test_partition_lag_position_past_end(spark):
+    msgs = spark.createDataFrame(_batch([0, 1]), MESSAGE_SCHEMA)
+    pos = spark.createDataFrame([("flow-bills", 0, 10)], "topic string, partition int, next_offset bigint")
+    r = partition_lag(msgs, pos).collect()[0]
+    assert (r.end_offset, r.next_offset, r.lag_offsets, r.pending_messages) == (2, 10, 0, 0)
+
+
 def test_offset_ledger_counts_distinct_offsets(spark):
     msgs = spark.createDataFrame(_batch([3, 5, 5, 9]), MESSAGE_SCHEMA)
     r = offset_ledger(msgs).collect()[0]
