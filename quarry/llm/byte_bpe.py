@@ -27,7 +27,6 @@ from pyspark.sql import types as T
 
 from quarry.sources.tables import load
 
-CHUNK = regex.compile(r"[^\x20\x09-\x0D]+")
 # The split pattern of the vocabulary's word pieces.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 WORD_END = "</w>"
@@ -58,8 +57,9 @@ class Encoder:
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.good = self.bad = np.zeros(0, np.int64)  # sorted pairs of ids, judged compatible or not
         self.usable = {s for s in self.ids if self.merge(self._letters(s)) == [s]}
-        self.pieces: dict[str, list[int]] = {}
-        self.chunks: dict[str, tuple[bytes, str]] = {}
+        # What a token adds to the encoded bytes and to the decoded text, which has a blank before each token.
+        self.output = {i: (i.to_bytes(4, "little"), " " + s) for i, s in self.strings.items()}
+        self.pieces: dict[str, tuple[bytes, str]] = {s: self.output[i] for s, i in self.special.items()}
 
     @staticmethod
     def _letters(token: str) -> list[str]:
@@ -70,12 +70,16 @@ class Encoder:
 
     def merge(self, parts: list[str]) -> list[str]:
         """Apply the merge rules exactly: the earliest rule first, leftmost first."""
-        parts = list(parts)
-        while len(parts) > 1:
-            best = min(range(len(parts) - 1), key=lambda i: self.rank.get((parts[i], parts[i + 1]), 1 << 60))
-            if (parts[best], parts[best + 1]) not in self.rank:
-                break
-            parts[best:best + 2] = [parts[best] + parts[best + 1]]
+        parts, rank, never = list(parts), self.rank.get, len(self.rank)
+        ranks = [rank(p, never) for p in zip(parts, parts[1:])]
+        while ranks and (least := min(ranks)) < never:
+            at = ranks.index(least)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank((parts[at - 1], parts[at]), never)
+            if at < len(ranks):
+                ranks[at] = rank((parts[at], parts[at + 1]), never)
         return parts
 
     def _guess(self, letters: str) -> list[int] | None:
@@ -105,7 +109,7 @@ class Encoder:
         self.good = np.sort(np.concatenate([self.good, pairs[fits]]))
         self.bad = np.sort(np.concatenate([self.bad, pairs[~fits]]))
 
-    def learn_pieces(self, pieces: list[str]) -> None:
+    def learn(self, pieces: list[str]) -> None:
         """Encode word pieces that have not been met."""
         mapped = ["".join([self.symbols[b] for b in p.encode()]) for p in pieces]
         guesses = [self._guess(m) for m in mapped]
@@ -123,43 +127,40 @@ class Encoder:
             m = mapped[i]
             merged = self.merge([*m[:-1], m[-1] + WORD_END])
             guesses[i] = [self.ids[s] for s in merged if s in self.ids]
-        self.pieces.update(zip(pieces, guesses))
-
-    def learn_chunks(self, chunks: set[str]) -> None:
-        """Encode runs of non-blank text that have not been met."""
-        if len(self.chunks) > REMEMBERED:
-            self.chunks.clear()
-        if len(self.pieces) > REMEMBERED:
-            self.pieces.clear()
-        cut = {}
-        for chunk in chunks:
-            found = []
-            for part in self.split_special.split(chunk) if self.split_special and "<" in chunk else (chunk,):
-                if part in self.special:
-                    found.append(self.special[part])
-                elif part.isascii():
-                    found += PIECE.findall(part.lower())
-                else:  # letter by letter, as a final sigma must not depend on its place
-                    found += PIECE.findall("".join(map(str.lower, unicodedata.normalize("NFC", part))))
-            cut[chunk] = found
-        self.learn_pieces(list({p for found in cut.values() for p in found if p.__class__ is str} - self.pieces.keys()))
-        for chunk, found in cut.items():
-            ids = [i for p in found for i in (self.pieces[p] if p.__class__ is str else (p,))]
-            self.chunks[chunk] = np.array(ids, "<u4").tobytes(), "".join([" " + self.strings[i] for i in ids])
+        self.pieces.update(zip(pieces, map(self._joined, guesses)))
+
+    def _joined(self, ids: list[int]) -> tuple[bytes, str]:
+        if len(ids) == 1:
+            return self.output[ids[0]]
+        found = [self.output[i] for i in ids]
+        return b"".join([f[0] for f in found]), "".join([f[1] for f in found])
+
+    def cut(self, text: str) -> list[str]:
+        """The word pieces and special tokens of a text, lower-cased and composed."""
+        if self.split_special and "<" in text:
+            parts = self.split_special.split(text)
+            if len(parts) > 1:
+                return [p for part in parts for p in ((part,) if part in self.special else self.cut(part))]
+        if not text.isascii():
+            text = unicodedata.normalize("NFC", text)
+            if "\u03a3" in text:  # letter by letter, as a final sigma must not depend on its place
+                return PIECE.findall("".join(map(str.lower, text)))
+        return PIECE.findall(text.lower())
 
     def encode(self, texts: list[str]) -> list[tuple[bytes, str]]:
         """For each text its ids as little-endian 32-bit integers, and the text decoded from them."""
-        cut = [CHUNK.findall(t) for t in texts]
-        new = set().union(*cut) - self.chunks.keys()
-        if new:
-            if len(self.chunks) > REMEMBERED:
-                new = set().union(*cut)
-            self.learn_chunks(new)
-        known = self.chunks
+        cut = [self.cut(t) for t in texts]
+        met = set().union(*cut)
+        if len(self.pieces) > REMEMBERED:
+            self.pieces = {p: self.pieces[p] for p in met if p in self.pieces}
+            self.pieces.update((s, self.output[i]) for s, i in self.special.items())
+        if new := met - self.pieces.keys():
+            self.learn(list(new))
+        known = self.pieces
         out = []
-        for chunks in cut:
-            met = [known[c] for c in chunks]
-            out.append((b"".join([m[0] for m in met]), "".join([m[1] for m in met])[1:]))
+        for pieces in cut:
+            found = [known[p] for p in pieces]
+            out.append((b"".join([f[0] for f in found]), "".join([f[1] for f in found])[1:]))
         return out
 
 
@@ -191,10 +192,12 @@ def with_tokens(docs: DataFrame, folder: str | None = None, text: str = "text",
             else [T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())])
     names = [f.name for f in new]
     keep = [c for c in docs.columns if c not in names]
-    shipped = docs.sparkSession.sparkContext.broadcast(read_definition(folder))
+    shipped = docs.sparkSession.sparkContext.broadcast({"definition": read_definition(folder)})
 
     def run(batches):
-        encoder = Encoder(shipped.value)
+        kept = shipped.value  # stays in the Python worker between tasks, and so do the words met
+        encoder = kept.setdefault("encoder", None) or Encoder(kept["definition"])
+        kept["encoder"] = encoder
         for batch in batches:
             texts = [t or "" for t in batch.column(len(keep)).to_pylist()]
             counts, first, second = [], [], []
