@@ -8,6 +8,7 @@ last return the columns of ``docs``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.llm import byte_bpe, line_dedup, minhash, mixing, quality_rules
 from quarry.session import scratch_path
@@ -20,8 +21,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take out lines that occur earlier in the corpus."""
-    return line_dedup.without_repeated_lines(docs).select(docs.columns)
+    """Take out lines that occur earlier in the corpus, and documents that nothing is left of."""
+    left = line_dedup.without_repeated_lines(docs).where(r"n_removed = 0 or text rlike '[^\\x20\\x09-\\x0D]'")
+    return left.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
