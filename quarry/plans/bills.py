@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quarry.operators.order_stats import kth_smallest
 from quarry.operators.positions import dense_positions, hash_bucket
 from quarry.operators.timeline import neighbours, rolling_sums
-from quarry.session import use_utc
+from quarry.session import scratch_path, set_aside, use_utc
 from quarry.sources import bills as B
 from quarry.sources.tables import load, spread
 
@@ -34,8 +34,13 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(load(spark, tables_dir, "bill_messages"))
 
 
-def bills(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    return B.bills_with_fields(messages(spark, tables_dir), extra)
+def bills(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = (),
+          only: tuple[str, ...] | None = None) -> DataFrame:
+    """Valid bills, copies removed.  With ``only`` the rows carry just those columns and the message key."""
+    if only is None:
+        return B.bills_with_fields(messages(spark, tables_dir), extra)
+    rows = B.bills_with_fields(messages(spark, tables_dir), extra, dedupe=False)
+    return B.distinct_rows(rows.select(*B.MESSAGE_KEY, *(c for c in only if c not in B.MESSAGE_KEY)))
 
 
 def _key_cols() -> list[Column]:
@@ -44,9 +49,10 @@ def _key_cols() -> list[Column]:
 
 # --- parsing ---------------------------------------------------------------
 
-def bill_parse_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed bill rows, one per distinct valid message."""
+def bill_parse_records(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Typed bill rows, one per distinct valid message; invalid messages go to ``rejects_path``."""
     use_utc(spark)
+    set_aside(bill_rejects(spark, tables_dir), "bill_rejects", rejects_path)
     return B.parse_bills(messages(spark, tables_dir))
 
 
@@ -88,7 +94,7 @@ def daily_totals(b: DataFrame) -> DataFrame:
 
 def account_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account and UTC day of bill time: bill count, decimal total and refund count."""
-    return daily_totals(bills(spark, tables_dir))
+    return daily_totals(bills(spark, tables_dir, only=("account", "bill_ts", "amount", "txn_type")))
 
 
 def bill_overall_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,13 +115,13 @@ def bill_overall_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def account_counterparty_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (account, counterparty) pairs, exact text."""
-    return bills(spark, tables_dir).select("account", "counterparty").distinct()
+    return bills(spark, tables_dir, only=("account", "counterparty")).select("account", "counterparty").distinct()
 
 
 def busy_accounts(spark: SparkSession, tables_dir: str, min_bills: int = 100) -> DataFrame:
     """Accounts with more than ``min_bills`` bills (a HAVING filter), with distinct counterparties."""
     return (
-        bills(spark, tables_dir).groupBy("account")
+        bills(spark, tables_dir, only=("account", "counterparty")).groupBy("account")
         .agg(F.count(F.lit(1)).alias("n_bills"), F.count_distinct("counterparty").alias("n_counterparties"))
         .where(F.col("n_bills") > min_bills)
     )
@@ -123,7 +129,7 @@ def busy_accounts(spark: SparkSession, tables_dir: str, min_bills: int = 100) ->
 
 def currency_channel_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cube over (currency, channel); ``level`` names the grouping of each row."""
-    cube = bills(spark, tables_dir).cube("currency", "channel").agg(
+    cube = bills(spark, tables_dir, only=("currency", "channel", "amount")).cube("currency", "channel").agg(
         F.grouping_id().alias("_gid"),
         F.count(F.lit(1)).alias("n_bills"),
         F.sum(_amount()).cast("decimal(22,2)").alias("total"),
@@ -157,7 +163,7 @@ def account_first_last_bill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def account_daily_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts ranked within each day by total: rank, dense rank, row number, quartile and percent rank."""
-    t = daily_totals(bills(spark, tables_dir)).where(F.col("total").isNotNull())
+    t = daily_totals(bills(spark, tables_dir, only=("account", "bill_ts", "amount", "txn_type"))).where(F.col("total").isNotNull())
     by_total = Window.partitionBy("day").orderBy(F.col("total").desc())
     by_row = Window.partitionBy("day").orderBy(F.col("total").desc(), F.col("account"))
     return t.select(
@@ -170,8 +176,9 @@ def account_daily_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _timed_bills(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    return bills(spark, tables_dir, extra).where(F.col("bill_ts").isNotNull())
+def _timed_bills(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = (),
+                 only: tuple[str, ...] | None = None) -> DataFrame:
+    return bills(spark, tables_dir, extra, only).where(F.col("bill_ts").isNotNull())
 
 
 def account_bill_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,7 +187,7 @@ def account_bill_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     Windows run per (account, hour) and are stitched across hours, so an
     account holding a large share of the bills is spread over its hours.
     """
-    b = _timed_bills(spark, tables_dir).select(*_key_cols(), "account", "bill_ts", "bill_no")
+    b = _timed_bills(spark, tables_dir, only=("account", "bill_ts", "bill_no"))
     n = neighbours(b, "account", "bill_ts", ["topic", "partition", "offset"], "bill_no")
     return n.select(*_key_cols(), "account", F.col("prev_value").alias("prev_bill_no"),
                     F.col("next_value").alias("next_bill_no"), "gap_seconds", F.col("first_value").alias("first_bill_no"))
@@ -193,7 +200,7 @@ def account_rolling_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     take what they need from earlier hours through per-hour summaries, and the
     one-hour sum sees the previous hour's bills copied in as context.
     """
-    b = _timed_bills(spark, tables_dir).select(*_key_cols(), "account", "bill_ts", _amount().alias("amt"))
+    b = _timed_bills(spark, tables_dir, only=("account", "bill_ts", "amount")).select(*_key_cols(), "account", "bill_ts", _amount().alias("amt"))
     r = rolling_sums(b, "account", "bill_ts", ["topic", "partition", "offset"], "amt", n_rows=5, range_seconds=3600)
     return r.select(*_key_cols(), "account", F.col("running").cast("decimal(22,2)").alias("running"),
                     F.col("last_n").cast("decimal(22,2)").alias("last5"),
@@ -206,7 +213,7 @@ def account_status_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     bit = F.lit(0)
     for name, value in reversed(list(status_bits.items())):
         bit = F.when(F.col("status") == name, F.lit(value)).otherwise(bit)
-    flags = bills(spark, tables_dir).groupBy("account").agg(F.bit_or(bit).alias("flags"))
+    flags = bills(spark, tables_dir, only=("account", "status")).groupBy("account").agg(F.bit_or(bit).alias("flags"))
     return flags.select(
         "account", "flags",
         (F.col("flags").bitwiseAND(12) != 0).alias("has_problem"),
@@ -216,15 +223,11 @@ def account_status_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def accounts_by_half_month(spark: SparkSession, tables_dir: str, cutoff: str = "2026-03-16 00:00:00") -> DataFrame:
     """Accounts billed before / on-or-after the cutoff: both halves (INTERSECT) or one only (EXCEPT)."""
-    b = _timed_bills(spark, tables_dir)
-    cut = F.lit(cutoff).cast("timestamp")
-    first = b.where(F.col("bill_ts") < cut).select("account")
-    second = b.where(F.col("bill_ts") >= cut).select("account")
-    return (
-        first.intersect(second).withColumn("set", F.lit("both"))
-        .unionByName(first.subtract(second).withColumn("set", F.lit("first_only")))
-        .unionByName(second.subtract(first).withColumn("set", F.lit("second_only")))
-    )
+    first = F.col("bill_ts") < F.lit(cutoff).cast("timestamp")
+    halves = _timed_bills(spark, tables_dir, only=("account", "bill_ts")).groupBy("account").agg(
+        F.bool_or(first).alias("first"), F.bool_or(~first).alias("second"))
+    return halves.select("account", F.when(F.col("first") & F.col("second"), "both").when(
+        F.col("first"), "first_only").otherwise("second_only").alias("set"))
 
 
 # --- expressions -------------------------------------------------------------
@@ -268,7 +271,7 @@ def bill_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
 def amount_magnitudes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Histogram of amounts by order of magnitude with mean, RMS and maximum of the absolute value."""
     a = B.as_double(F.col("amount"))
-    b = bills(spark, tables_dir).select(a.alias("a")).where(F.col("a").isNotNull() & (F.col("a") != 0))
+    b = bills(spark, tables_dir, only=("amount",)).select(a.alias("a")).where(F.col("a").isNotNull() & (F.col("a") != 0))
     return b.groupBy(F.floor(F.log10(F.abs("a"))).cast("int").alias("magnitude")).agg(
         F.count(F.lit(1)).alias("n_bills"),
         F.avg(F.abs("a")).alias("mean_abs"),
@@ -357,7 +360,7 @@ def bill_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01, se
 
 def bills_both_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bills of the main topic stacked on those of the adjustment topic (UNION ALL)."""
-    b = bills(spark, tables_dir).select(*_key_cols(), "bill_no", "account")
+    b = bills(spark, tables_dir, only=("bill_no", "account"))
     return b.where(F.col("topic") == "flow-bills").union(b.where(F.col("topic") == "flow-bills-adj"))
 
 
@@ -390,7 +393,7 @@ AMOUNT_BANDS = [
 
 def bill_amount_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bills placed in price bands by a range join condition; empty bands show zero."""
-    b = bills(spark, tables_dir).select(_amount().alias("amount")).where(F.col("amount").isNotNull())
+    b = bills(spark, tables_dir, only=("amount",)).select(_amount().alias("amount")).where(F.col("amount").isNotNull())
     bands = spark.createDataFrame(AMOUNT_BANDS, "band string, lower double, upper double").select(
         "band", F.col("lower").cast("decimal(20,2)").alias("lower"), F.col("upper").cast("decimal(20,2)").alias("upper")
     )
@@ -405,7 +408,7 @@ def bill_amount_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bill_branch_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bills joined to branch coordinates on the shared column ``branch`` (JOIN ... USING)."""
-    b = bills(spark, tables_dir).select(*_key_cols(), "branch")
+    b = bills(spark, tables_dir, only=("branch",))
     ref = load(spark, tables_dir, "ref_points").select(F.col("id2").alias("branch"), "x2", "y2")
     return b.join(ref, ["branch"], "inner").select(*_key_cols(), "branch", "x2", "y2")
 
@@ -422,7 +425,7 @@ CHANNEL_LABELS = [
 
 def channel_lookup_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bill counts per channel, labelled from an inline VALUES lookup (null when no code matches)."""
-    counts = bills(spark, tables_dir).groupBy("channel").agg(F.count(F.lit(1)).alias("n_bills"))
+    counts = bills(spark, tables_dir, only=("channel",)).groupBy("channel").agg(F.count(F.lit(1)).alias("n_bills"))
     lookup = spark.createDataFrame(CHANNEL_LABELS, "channel string, label string")
     return counts.join(F.broadcast(lookup), "channel", "left").select("channel", "label", "n_bills")
 
@@ -441,7 +444,7 @@ def heavy_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def largest_bills(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """Top ``n`` bills by amount, unparsable amounts last; a per-partition top-n then a merge."""
-    b = bills(spark, tables_dir).select(*_key_cols(), _amount().alias("amount"))
+    b = bills(spark, tables_dir, only=("amount",)).select(*_key_cols(), _amount().alias("amount"))
     order = [F.col("amount").desc_nulls_last(), F.col("topic"), F.col("partition"), F.col("offset")]
     top = b.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("pos"), *_key_cols(), "amount")
@@ -449,7 +452,7 @@ def largest_bills(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFram
 
 def top_counterparties(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Each account's ``k`` most frequent counterparties; the rank filter becomes a group limit."""
-    counts = bills(spark, tables_dir).groupBy("account", "counterparty").agg(F.count(F.lit(1)).alias("n_bills"))
+    counts = bills(spark, tables_dir, only=("account", "counterparty")).groupBy("account", "counterparty").agg(F.count(F.lit(1)).alias("n_bills"))
     w = Window.partitionBy("account").orderBy(F.col("n_bills").desc(), F.col("counterparty"))
     return counts.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= k).select(
         "account", "pos", "counterparty", "n_bills"
@@ -458,14 +461,14 @@ def top_counterparties(spark: SparkSession, tables_dir: str, k: int = 3) -> Data
 
 def kth_smallest_amount(spark: SparkSession, tables_dir: str, k: int = 1000) -> DataFrame:
     """The exact k-th smallest parsable amount, duplicates counted, by histogram narrowing."""
-    b = bills(spark, tables_dir).select(_amount().alias("amount"))
+    b = bills(spark, tables_dir, only=("amount",)).select(_amount().alias("amount"))
     n, value = kth_smallest(b, "amount", k)
     return spark.createDataFrame([(k, n, value)], "k bigint, n bigint, value decimal(18,2)")
 
 
 def shuffle_bills(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """A seeded random permutation: order by a hash of seed and key, positions from hash buckets."""
-    b = bills(spark, tables_dir).select(*_key_cols())
+    b = bills(spark, tables_dir, only=())
     b = b.withColumn("_h", F.xxhash64(F.lit(seed), "topic", "partition", "offset"))
     order = [F.col("_h"), F.col("topic"), F.col("partition"), F.col("offset")]
     return dense_positions(b, order, hash_bucket(F.col("_h"))).select(*_key_cols(), "pos")
@@ -479,10 +482,8 @@ def bill_export_sorted(spark: SparkSession, tables_dir: str, out_path: str | Non
     several files, then sorted inside each partition only (SORT BY).
     ``file_pos`` is the row's place in its file.
     """
-    from quarry.session import scratch_path
-
     out_path = out_path or scratch_path(spark, "bill_export_sorted")
-    b = bills(spark, tables_dir).select(*_key_cols(), "account")
+    b = bills(spark, tables_dir, only=("account",))
     order = ["account", "topic", "partition", "offset"]
     b.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("errorifexists").parquet(out_path)
     back = spark.read.parquet(out_path).withColumn("_file", F.input_file_name())
@@ -495,15 +496,17 @@ def bill_export_sorted(spark: SparkSession, tables_dir: str, out_path: str | Non
 
 def bill_group_transpose(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account, counterparties and amounts as aligned lists in message order."""
-    return B.transpose_by_account(bills(spark, tables_dir), count_name="n_bills").select(
+    return B.transpose_by_account(bills(spark, tables_dir, only=("account", "counterparty", "amount")), count_name="n_bills").select(
         "account", "n_bills", "counterparties", "amounts")
 
 
-def bill_offset_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per topic and partition: first offset, next offset to read, and distinct messages."""
-    from quarry.streaming.ledger import offset_ledger
+def bill_offset_ledger(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Per topic and partition: first offset, next offset to read, and distinct messages, as saved to ``path``."""
+    from quarry.streaming.ledger import offset_ledger, save_ledger
 
-    return offset_ledger(messages(spark, tables_dir))
+    path = path or scratch_path(spark, "offset_ledger")
+    save_ledger(spark, offset_ledger(messages(spark, tables_dir)), path)
+    return spark.read.parquet(path)
 
 
 # --- approximate -------------------------------------------------------------

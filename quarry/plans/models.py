@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.positions import dense_positions, quantile_bucket
 from quarry.session import use_utc
+from quarry.session import set_aside
 from quarry.sources.tables import load
 
 TAIL_BATCH_ROWS = 100
@@ -87,9 +88,12 @@ def merge_latest(current: DataFrame, updates: DataFrame) -> DataFrame:
     return latest_by_name(current.select(*cols).unionByName(updates.select(*cols)))
 
 
-def model_latest_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current row of each model name."""
-    return latest_by_name(model_rows(spark, tables_dir))
+def model_latest_by_name(spark: SparkSession, tables_dir: str, current: str | None = None,
+                         target: str | None = None) -> DataFrame:
+    """Upsert the model rows into the table of current rows per name at ``current``; return it as written to ``target``."""
+    rows = model_rows(spark, tables_dir)
+    merged = merge_latest(spark.read.parquet(current), rows) if current else latest_by_name(rows)
+    return spark.read.parquet(set_aside(merged, "model_latest", target))
 
 
 def model_tail_names_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

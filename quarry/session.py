@@ -50,8 +50,6 @@ def shared_dir(spark: SparkSession) -> str:
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         base = tempfile.mkdtemp(prefix="quarry-")
         spark.conf.set("spark.checkpoint.dir", base)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
     spark.sparkContext.setCheckpointDir(base)
     return base
 
@@ -61,6 +59,29 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "quarry", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def _file_system(spark: SparkSession, path: str):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system that Spark can read."""
+    files, place = _file_system(spark, path)
+    return files.exists(place)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    files, place = _file_system(spark, path)
+    return files.getFileStatus(place).isDirectory()
+
+
+def set_aside(rows, name: str, path: str | None = None) -> str:
+    """Write rows that a job does not return to ``path``, or to a new folder of the shared one; return where."""
+    path = path or scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return path
+
+
 def cut_lineage(df):
     """Materialise ``df`` in the shared checkpoint folder and return it with a fresh, short plan."""
     shared_dir(df.sparkSession)

@@ -108,7 +108,7 @@ def as_double(text: Column) -> Column:
 
 def as_integer(text: Column, type_name: str = "bigint") -> Column:
     """Integer reading of text made of an optional sign and digits only; anything else is null."""
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast(type_name))
+    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast(type_name))
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:

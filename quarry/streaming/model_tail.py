@@ -1,13 +1,11 @@
 """Tailing the append-only model table in capped micro-batches.
 
 The table is read in increasing ``id`` order, at most ``max_rows`` rows per
-micro-batch.  A snapshot taken at start gives each row its tail batch number
-(its id-order position divided by the cap) and is stored sorted by that number,
-so a batch reads only its own rows through Parquet min/max pruning.  A
-``rate-micro-batch`` stream supplies one batch number per trigger; its offsets
-live in the checkpoint, so a restart continues with the next batch and never
-skips or rereads one.  Ids only grow, so the positions of rows already read
-do not change when the table grows between runs.
+micro-batch.  Each finished batch records the last ``id`` it read; a run starts
+after the largest recorded one, so rows added since, also after a part-filled
+batch, are read next and none twice.  A snapshot of the unread rows, sorted by
+batch number, lets each batch read only its own rows through Parquet min/max
+pruning.  A ``rate-micro-batch`` stream is the clock: one batch per trigger.
 
 Each batch appends, under its own ``batch_no`` folder, one row per creation
 time that occurs in it, with every non-null name of that time read so far in
@@ -24,26 +22,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans.models import TAIL_BATCH_ROWS, names_text, with_tail_batch
+from quarry.session import path_exists
 
 ITEMS = "array<struct<id:bigint,name:string>>"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
-
-
-def _tail_batch(spark: SparkSession, snapshot: str, changelog: str, b: int) -> None:
+def _tail_batch(spark: SparkSession, snapshot: str, changelog: str, progress: str, b: int) -> None:
     rows = spark.read.parquet(snapshot).where(F.col("batch_no") == b)
     fresh = rows.groupBy("creatTime").agg(F.collect_list(F.struct("id", "name")).alias("items"))
     times = fresh.select("creatTime")
-    if _exists(spark, changelog):
+    if path_exists(spark, changelog):
         old = spark.read.parquet(changelog).where(F.col("batch_no") < b).join(times, "creatTime", "left_semi")
         latest = old.groupBy("creatTime").agg(F.max_by("items", "batch_no").alias("old"))
         fresh = fresh.join(latest, "creatTime", "left").select(
             "creatTime", F.concat(F.coalesce("old", F.array().cast(ITEMS)), "items").alias("items"))
     out = fresh.select("creatTime", F.array_sort("items").alias("items")).withColumn("names", names_text(F.col("items")))
     out.write.mode("overwrite").parquet(f"{changelog}/batch_no={b}")
+    rows.agg(F.max("id").alias("last_id")).write.mode("overwrite").parquet(f"{progress}/batch_no={b}")
+
+
+def _read_so_far(spark: SparkSession, progress: str) -> tuple[int | None, int]:
+    """The last id read and the number of the next batch."""
+    if not path_exists(spark, progress):
+        return None, 0
+    last = spark.read.parquet(progress).agg(F.max("last_id"), F.max("batch_no")).first()
+    return last[0], last[1] + 1
 
 
 def tail_model_table(spark: SparkSession, rows: DataFrame, out_dir: str, max_rows: int = TAIL_BATCH_ROWS,
@@ -54,43 +57,49 @@ def tail_model_table(spark: SparkSession, rows: DataFrame, out_dir: str, max_row
     ``stop_after`` batches have run in this call.
     """
     snapshot = f"{out_dir}/snapshot/run={uuid.uuid4().hex[:8]}"
-    positioned = with_tail_batch(rows.select("id", "name", "creatTime"), max_rows)
+    changelog, progress = f"{out_dir}/changelog", f"{out_dir}/progress"
+    last_id, first = _read_so_far(spark, progress)
+    unread = rows.select("id", "name", "creatTime")
+    if last_id is not None:
+        unread = unread.where(F.col("id") > last_id)
+    positioned = with_tail_batch(unread, max_rows).withColumn("batch_no", F.col("batch_no") + first)
     positioned.repartitionByRange("batch_no").sortWithinPartitions("batch_no", "id").write.parquet(snapshot)
-    n_batches = (spark.read.parquet(snapshot).agg(F.max("batch_no")).collect()[0][0] or -1) + 1
-    changelog = f"{out_dir}/changelog"
-    state = {"done": n_batches == 0, "ran": 0}
-
-    def each(df, batch_id):
-        for r in df.select("value").collect():
-            b = r["value"]
-            if b >= n_batches:
-                state["done"] = True
-                continue
-            _tail_batch(spark, snapshot, changelog, b)
-            state["ran"] += 1
-            if b == n_batches - 1 or (stop_after is not None and state["ran"] >= stop_after):
-                state["done"] = True
-
-    if state["done"]:
+    newest = spark.read.parquet(snapshot).agg(F.max("batch_no")).first()[0]
+    if newest is None:
         return changelog
+    end = newest + 1 if stop_after is None else min(newest + 1, first + stop_after)
+    state = {"next": first}
+
+    def each(_, batch_id):
+        if state["next"] < end:
+            _tail_batch(spark, snapshot, changelog, progress, state["next"])
+            state["next"] += 1
+
     ticks = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1)
              .option("startTimestamp", 0).option("advanceMillisPerBatch", 1).load())
-    q = ticks.writeStream.foreachBatch(each).option("checkpointLocation", f"{out_dir}/_checkpoint").start()
+    clock = f"{snapshot}-clock"
+    q = ticks.writeStream.foreachBatch(each).option("checkpointLocation", clock).start()
     try:
-        while not state["done"]:
-            if q.exception() is not None:
-                raise q.exception()
+        while state["next"] < end:
+            if not q.isActive:
+                raise q.exception() or RuntimeError("the tail stopped before it had read every row")
             time.sleep(poll_seconds)
     finally:
         q.stop()
     return changelog
 
 
+def _read_changelog(spark: SparkSession, changelog: str) -> DataFrame:
+    if not path_exists(spark, changelog):  # an empty table leaves no batch
+        return spark.createDataFrame([], "batch_no int, creatTime timestamp, names string")
+    return spark.read.parquet(changelog)
+
+
 def latest_names(spark: SparkSession, changelog: str) -> DataFrame:
     """The final list of names of each creation time: its row from the latest batch that touched it."""
-    c = spark.read.parquet(changelog)
+    c = _read_changelog(spark, changelog)
     return c.groupBy("creatTime").agg(F.max_by("names", "batch_no").alias("names"))
 
 
 def changelog_rows(spark: SparkSession, changelog: str) -> DataFrame:
-    return spark.read.parquet(changelog).select(F.col("batch_no").cast("bigint"), "creatTime", "names")
+    return _read_changelog(spark, changelog).select(F.col("batch_no").cast("bigint"), "creatTime", "names")

@@ -17,3 +17,18 @@ def test_tail_resumes_and_matches_batch_form(spark, tmp_dir):
     assert got == want
     batches = sorted({r.batch_no for r in changelog_rows(spark, changelog).collect()})
     assert batches == list(range(7))
+
+
+def _model_rows(spark, n):
+    t0 = datetime.datetime(2026, 3, 1)
+    return spark.createDataFrame([(i, f"m-{i}", t0, None) for i in range(n)],
+                                 "id bigint, name string, creatTime timestamp, modifyTime timestamp")
+
+
+def test_tail_of_small_and_growing_tables(spark, tmp_dir):
+    for n in (0, 60, 100):
+        out = f"{tmp_dir}/tail-{n}"
+        for size in (n, n + 50):
+            got = latest_names(spark, tail_model_table(spark, _model_rows(spark, size), out)).collect()
+            want = models.names_text_by_time(_model_rows(spark, size)).collect()
+            assert sorted(r.names for r in got) == sorted(r.names for r in want)
