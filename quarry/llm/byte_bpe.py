@@ -25,13 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.llm.wordhash import pieces
 from quarry.sources.tables import load
 
 # The split pattern of the vocabulary's word pieces.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 WORD_END = "</w>"
 # Words remembered by a task before it starts afresh; bounds its memory.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 
 def byte_symbols() -> list[str]:
@@ -170,18 +171,6 @@ def read_definition(folder: str | None = None, name: str = "word_bpe_49k.json")
         return json.load(file)
 
 
-def _groups(texts: list[str], limit: int = 1 << 20):
-    """Runs of texts of about ``limit`` characters."""
-    lo = total = 0
-    for hi, text in enumerate(texts):
-        total += len(text)
-        if total >= limit:
-            yield texts[lo:hi + 1]
-            lo, total = hi + 1, 0
-    if lo < len(texts):
-        yield texts[lo:]
-
-
 def with_tokens(docs: DataFrame, folder: str | None = None, text: str = "text", digest: bool = False) -> DataFrame:
     """Add ``token_ids`` and ``decoded``, or with ``digest`` only ``n_tokens`` and SHA-256 digests of the two.
 
@@ -196,20 +185,21 @@ def with_tokens(docs: DataFrame, folder: str | None = None, text: str = "text",
 
     def run(batches):
         kept = shipped.value  # stays in the Python worker between tasks, and so do the words met
-        encoder = kept.setdefault("encoder", None) or Encoder(kept["definition"])
-        kept["encoder"] = encoder
+        if "encoder" not in kept:
+            kept["encoder"] = Encoder(kept.pop("definition"))
+        encoder = kept["encoder"]
         for batch in batches:
-            texts = [t or "" for t in batch.column(len(keep)).to_pylist()]
-            counts, first, second = [], [], []
-            for group in _groups(texts):
-                for ids, decoded in encoder.encode(group):
+            for lo, hi, _, _ in pieces(batch.column(len(keep))):
+                part = batch.slice(lo, hi - lo)
+                counts, first, second = [], [], []
+                for ids, decoded in encoder.encode([t or "" for t in part.column(len(keep)).to_pylist()]):
                     counts.append(len(ids) // 4)
                     first.append(hashlib.sha256(ids).hexdigest() if digest else np.frombuffer(ids, "<i4"))
                     second.append(hashlib.sha256(decoded.encode()).hexdigest() if digest else decoded)
-            kinds = (pa.string(), pa.string()) if digest else (pa.list_(pa.int32()), pa.string())
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:len(keep)], pa.array(counts, pa.int64()), pa.array(first, kinds[0]),
-                 pa.array(second, kinds[1])], [*keep, *names])
+                kinds = (pa.string(), pa.string()) if digest else (pa.list_(pa.int32()), pa.string())
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:len(keep)], pa.array(counts, pa.int64()), pa.array(first, kinds[0]),
+                     pa.array(second, kinds[1])], [*keep, *names])
 
     return docs.select(*[F.col(f"`{c}`") for c in keep], F.col(text).alias("_encoded")).mapInArrow(
         run, T.StructType([docs.schema[c] for c in keep] + new))

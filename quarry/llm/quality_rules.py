@@ -171,17 +171,15 @@ def with_statistics(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], text:
         grams, logs = shipped.value
         table = H.Powers()
         for batch in batches:
-            found = []
-            for _, _, data, offs in H.pieces(batch.column(len(keep))):
+            for lo, hi, data, offs in H.pieces(batch.column(len(keep))):
                 stats = text_statistics(data, offs, table)
                 at = np.minimum(np.searchsorted(grams, four_grams(data, offs)), len(grams) - 1)
                 total = np.zeros(len(data) + 1)
                 np.cumsum(logs[at], dtype=float, out=total[1:])
                 stats["log_perplexity"] = (total[offs[:-1]] - total[offs[1:]]) / np.maximum(np.diff(offs), 1)
-                found.append(stats)
-            new = [pa.array(np.concatenate([x[c] for x in found])) for c in STATISTICS] if found else [
-                pa.array([], pa.int64())] * len(COUNTS) + [pa.array([], pa.float64())]
-            yield pa.RecordBatch.from_arrays(batch.columns[:len(keep)] + new, [*keep, *STATISTICS])
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.slice(lo, hi - lo).columns[:len(keep)], *(pa.array(stats[c]) for c in STATISTICS)],
+                    [*keep, *STATISTICS])
 
     return docs.select(*[F.col(f"`{c}`") for c in keep], F.col(text).alias("_scored")).mapInArrow(score, schema)
 
