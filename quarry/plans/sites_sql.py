@@ -14,6 +14,17 @@ pairs AS (
 SELECT * FROM ranked WHERE rank <= 5
 """
 
+KNN_JOIN_OUTLETS_SQL = f"""
+WITH p AS ({_VALID_PROBES}), r AS (SELECT * FROM outlet_points WHERE isfinite(x3) AND isfinite(y3)),
+pairs AS (
+  SELECT p.id1, p.x1, p.y1, r.id3, r.x3, r.y3, (p.x1 - r.x3) * (p.x1 - r.x3) + (p.y1 - r.y3) * (p.y1 - r.y3) AS dist2
+  FROM p CROSS JOIN r
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY id1 ORDER BY dist2, id3) AS INTEGER) AS rank FROM pairs
+)
+SELECT * FROM ranked WHERE rank <= 5
+"""
+
 BOX_RANGE_JOIN_SQL = f"""
 WITH p AS ({_VALID_PROBES})
 SELECT b.box_id, p.id1, p.x1, p.y1 FROM search_boxes b JOIN p
