@@ -65,3 +65,15 @@ SELECT app_name, count(*) AS n_runs, count(*) FILTER (WHERE end_time IS NULL) AS
        CASE WHEN sum(jobs) > 0 THEN sum(failed) / sum(jobs) END AS fail_rate
 FROM per_run GROUP BY app_name
 """
+
+# Cuts time at every job start, job end and full hour, and counts the jobs over each piece.
+JOB_LOAD_HOURLY_SQL = EVENTS_CTE + """
+, t AS (SELECT epoch_ms(submitted) AS a, epoch_ms(completed) AS b FROM jobs WHERE submitted < completed),
+hours AS (SELECT DISTINCT unnest(range(a // 3600000, b // 3600000 + 1)) * 3600000 AS p FROM t),
+points AS (SELECT a AS p FROM t UNION SELECT b FROM t UNION SELECT p FROM hours UNION SELECT p + 3600000 FROM hours),
+pieces AS (SELECT p, lead(p) OVER (ORDER BY p) AS q FROM points),
+loads AS (SELECT p, q, count(*) AS n FROM pieces JOIN t ON a <= p AND b >= q GROUP BY p, q)
+SELECT epoch_ms(p // 3600000 * 3600000) AS hour, max(n) AS peak_jobs, CAST(sum(q - p) AS BIGINT) AS busy_ms,
+       CAST(sum((q - p) * n) AS BIGINT) AS job_ms
+FROM loads GROUP BY 1
+"""

@@ -67,3 +67,30 @@ SELECT b.uri, greatest(b.total, 0) AS best,
        CASE WHEN b.total > 0 THEN s.t END AS start_t, CASE WHEN b.total > 0 THEN e.t END AS end_t
 FROM best b JOIN x s ON s.uri = b.uri AND s.pos = b.sp JOIN x e ON e.uri = b.uri AND e.pos = b.ep
 """
+
+HISTORY_INTERVAL_SUMMARY_SQL = SAMPLES_CTE + """
+, d AS (SELECT uri, t, min(v) AS v FROM samples WHERE uri IS NOT NULL AND t IS NOT NULL AND v IS NOT NULL GROUP BY uri, t)
+SELECT uri, t // 600000 AS interval_no, count(*) AS n_samples, min(v) AS v_min, max(v) AS v_max, avg(v) AS v_mean,
+       arg_max(v, t) AS v_last, max(t) % 600000 AS last_ms
+FROM d GROUP BY uri, t // 600000
+"""
+
+# Tests every stretch between two neighbouring request limits against all requests of the node.
+HISTORY_REFETCH_PLAN_SQL = SAMPLES_CTE + """
+, asked AS (
+  SELECT json_extract_string(params, '$.nodes[0].uri') AS uri,
+         TRY_CAST(json_extract_string(params, '$.startTime') AS BIGINT) AS a,
+         TRY_CAST(json_extract_string(params, '$.endTime') AS BIGINT) + 1 AS b,
+         request_id IN (SELECT request_id FROM ok) AS answered
+  FROM latest
+), usable AS (SELECT * FROM asked WHERE uri IS NOT NULL AND a < b),
+limits AS (SELECT uri, a AS p FROM usable UNION SELECT uri, b FROM usable),
+stretches AS (SELECT uri, p, lead(p) OVER (PARTITION BY uri ORDER BY p) AS q FROM limits),
+missing AS (
+  SELECT s.uri, s.p, s.q FROM stretches s JOIN usable u ON u.uri = s.uri AND u.a <= s.p AND u.b >= s.q
+  GROUP BY ALL HAVING NOT bool_or(u.answered)
+), marked AS (
+  SELECT *, coalesce(lag(q) OVER (PARTITION BY uri ORDER BY p) <> p, true) AS fresh FROM missing
+), runs AS (SELECT *, count(*) FILTER (WHERE fresh) OVER (PARTITION BY uri ORDER BY p) AS run FROM marked)
+SELECT uri, min(p) AS gap_start, max(q) - 1 AS gap_end FROM runs GROUP BY uri, run
+"""

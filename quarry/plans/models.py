@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.levels import floor_div
 from quarry.operators.positions import dense_positions, quantile_bucket
 from quarry.session import use_utc
 from quarry.session import set_aside
@@ -44,6 +45,25 @@ def model_tail_batches(spark: SparkSession, tables_dir: str, max_rows: int = TAI
     )
 
 
+SLICE_IDS = 10_000
+
+
+def id_slices(spark: SparkSession, tables_dir: str, width: int = SLICE_IDS) -> DataFrame:
+    """Read the table in fixed slices of ``width`` ids: first and last id and row count of each slice that has rows.
+
+    Slice i starts at id ``width * i``, so slices stay put as the table grows.
+    Raises when the slices do not add up to the table.
+    """
+    rows = model_rows(spark, tables_dir).select("id")
+    slices = rows.groupBy(floor_div(F.col("id"), width).alias("slice_no")).agg(
+        F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count(F.lit(1)).alias("n_rows"))
+    read = spark.read.parquet(set_aside(slices, "id_slices"))
+    in_slices, in_table = read.agg(F.coalesce(F.sum("n_rows"), F.lit(0))).first()[0], rows.count()
+    if in_slices != in_table:
+        raise RuntimeError(f"slices hold {in_slices} rows, the table {in_table}")
+    return read
+
+
 def names_text(items: Column) -> Column:
     """``'[a, b]'`` from an array of (id, name) structs: non-null names in id order."""
     names = F.transform(F.array_sort(F.filter(items, lambda x: x["name"].isNotNull())), lambda x: x["name"])

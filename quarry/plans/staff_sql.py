@@ -105,6 +105,11 @@ WITH b AS (SELECT id, (row_number() OVER (ORDER BY id) - 1) // 100 AS batch_no F
 SELECT batch_no, min(id) AS first_id, max(id) AS last_id, count(*) AS n_rows FROM b GROUP BY batch_no
 """
 
+ID_SLICES_SQL = """
+SELECT CAST(floor(id / 10000) AS BIGINT) AS slice_no, min(id) AS first_id, max(id) AS last_id, count(*) AS n_rows
+FROM model_rows GROUP BY 1
+"""
+
 MODEL_TAIL_NAMES_SQL = """
 SELECT creatTime,
        '[' || coalesce(string_agg(name, ', ' ORDER BY id) FILTER (WHERE name IS NOT NULL), '') || ']' AS names
