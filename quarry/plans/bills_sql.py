@@ -347,3 +347,13 @@ FROM bills WHERE bill_ts IS NOT NULL GROUP BY 1, 2
 BILL_CHANNEL_LIVE_COUNTS_SQL = BILLS_CTE + """
 SELECT channel, count(*) AS n_bills, CAST(sum(amt) AS DECIMAL(20,2)) AS total_amount FROM bills GROUP BY channel
 """
+
+REFUND_MATCH_SQL = BILLS_CTE + """
+, originals AS (
+  SELECT b.*, row_number() OVER (PARTITION BY bill_no ORDER BY ts, topic, "partition", "offset") AS nth
+  FROM bills b WHERE txn_type <> 'REFUND'
+), refunds AS (SELECT b.*, m.fields[18] AS original_no FROM bills b JOIN split_msg m USING (topic, "partition", "offset") WHERE txn_type = 'REFUND')
+SELECT r.topic, r."partition", r."offset", r.original_no, o.topic, o."partition", o."offset",
+       r.account = o.account, r.currency = o.currency, abs(r.amt) > abs(o.amt)
+FROM refunds r LEFT JOIN originals o ON o.bill_no = r.original_no AND o.nth = 1 AND r.original_no <> ''
+"""
