@@ -1,7 +1,8 @@
 """Graph jobs on edge tables ``(src, dst[, weight])`` as iterated joins and aggregates.
 
 Iterative jobs cut their lineage every round with ``checkpoint()`` into the
-session's checkpoint folder, stop on convergence, and raise at the round limit.
+session's checkpoint folder and stop on convergence.  Paths double their length
+each round, so a route of n steps takes about log2(n) rounds.
 """
 
 from __future__ import annotations
@@ -78,10 +79,10 @@ def reach_counts(edges: DataFrame, sources: DataFrame, hops: int) -> DataFrame:
         "source", "hops", F.coalesce("reached", F.lit(0)).cast("bigint").alias("reached"))
 
 
-def shortest_paths(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def shortest_paths(edges: DataFrame) -> DataFrame:
     """All-pairs shortest walks ``(src, dst, dist, unbounded, next_hop)`` on weighted directed edges.
 
-    1. Reachability by semi-naive closure; strongly connected components from
+    1. Reachability by doubling paths; strongly connected components from
        mutual reachability.
     2. A component holds a negative cycle when a Bellman-Ford potential over
        its own edges still improves after as many rounds as it has nodes; all
@@ -93,7 +94,7 @@ def shortest_paths(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """
     e = edges.groupBy("src", "dst").agg(F.min("weight").alias("w"))
     nodes = e.select(F.col("src").alias("n")).union(e.select(F.col("dst").alias("n"))).distinct()
-    reach = _closure(e.select("src", "dst"), max_rounds)
+    reach = _closure(e.select("src", "dst"))
     mutual = reach.alias("a").join(reach.alias("b"), (F.col("a.src") == F.col("b.dst")) & (F.col("a.dst") == F.col("b.src")))
     comp = mutual.groupBy(F.col("a.src").alias("n")).agg(F.min("a.dst").alias("c"))
     comp = nodes.join(comp, "n", "left").select("n", F.least(F.coalesce("c", "n"), F.col("n")).alias("c"))
@@ -129,50 +130,51 @@ def shortest_paths(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
         "src", F.col("to").alias("dst")).distinct().withColumn("unbounded", F.lit(True))
     good = e.join(bad.withColumnRenamed("n", "src"), "src", "left_anti").join(bad.withColumnRenamed("n", "dst"), "dst", "left_anti")
     good = _cut(good)
-    dist = _relax(good, nodes, max_rounds)
+    dist = _relax(good, nodes)
     out = closure_self.join(dist, ["src", "dst"], "left").join(unb, ["src", "dst"], "left")
     u = F.coalesce("unbounded", F.lit(False))
     return out.select("src", "dst", F.when(~u, F.col("dist")).cast("bigint").alias("dist"), u.alias("unbounded"),
                       F.when(~u, F.col("hop")).cast("bigint").alias("next_hop"))
 
 
-def _relax(e: DataFrame, nodes: DataFrame, max_rounds: int) -> DataFrame:
-    """Min-plus relaxation from every source over a graph without negative cycles."""
-    start = e.where(F.col("src") != F.col("dst")).select("src", "dst", F.col("w").alias("dist"), F.col("dst").alias("hop"))
+def _relax(e: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Shortest distances over a graph without negative cycles, and the second node of a shortest path.
+
+    Of equally long paths the one with fewest steps counts, so following the
+    next hops always arrives, cycles of weight zero included.
+    """
+    paths = _cut(e.where(F.col("src") != F.col("dst")).select(
+        "src", "dst", F.col("w").alias("dist"), F.lit(1).alias("steps"), F.col("dst").alias("hop")))
+    changed = paths
+    while True:
+        rest = paths.select(F.col("src").alias("mid"), F.col("dst").alias("to"), F.col("dist").alias("more"),
+                            F.col("steps").alias("more_steps"))
+        longer = _best(changed.join(rest, F.col("dst") == F.col("mid")).where(F.col("src") != F.col("to")).select(
+            "src", F.col("to").alias("dst"), (F.col("dist") + F.col("more")).alias("dist"),
+            (F.col("steps") + F.col("more_steps")).alias("steps"), "hop"))
+        known = paths.select("src", "dst", F.struct("dist", "steps").alias("known"))
+        changed = _cut(longer.join(known, ["src", "dst"], "left").where(
+            F.col("known").isNull() | (F.struct("dist", "steps") < F.col("known"))).drop("known"))
+        if changed.isEmpty():
+            break
+        paths = _cut(_best(paths.unionByName(changed)))
     selfs = nodes.select(F.col("n").alias("src"), F.col("n").alias("dst"), F.lit(0).cast("bigint").alias("dist"),
                          F.lit(None).cast("bigint").alias("hop"))
-    dist = _cut(_best(start.unionByName(selfs)))
-    changed = dist
-    step = e.select(F.col("src").alias("mid"), F.col("dst").alias("to"), "w")
-    for _ in range(max_rounds):
-        relaxed = changed.join(step, changed["dst"] == step["mid"]).select(
-            "src", F.col("to").alias("dst"), (F.col("dist") + F.col("w")).alias("dist"),
-            F.coalesce(F.col("hop"), F.col("to")).alias("hop"))
-        cand = _best(relaxed)
-        improved = cand.join(dist.select("src", "dst", F.col("dist").alias("old")), ["src", "dst"], "left").where(
-            F.col("old").isNull() | (F.col("dist") < F.col("old"))).select("src", "dst", "dist", "hop")
-        improved = _cut(improved)
-        if improved.isEmpty():
-            return dist
-        dist = _cut(_best(dist.unionByName(improved)))
-        changed = improved
-    raise RuntimeError(f"shortest paths did not converge in {max_rounds} rounds")
+    return paths.drop("steps").unionByName(selfs)
 
 
-def _best(d: DataFrame) -> DataFrame:
-    return d.groupBy("src", "dst").agg(F.min_by(F.struct("dist", "hop"), F.struct("dist", "hop")).alias("_b")).select(
-        "src", "dst", "_b.dist", "_b.hop")
+def _best(paths: DataFrame) -> DataFrame:
+    return paths.groupBy("src", "dst").agg(F.min(F.struct("dist", "steps", "hop")).alias("_b")).select("src", "dst", "_b.*")
 
 
-def _closure(e: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Transitive closure ``(src, dst)`` of directed edges, by semi-naive frontier expansion."""
-    reach = e.distinct()
-    delta = reach
-    for _ in range(max_rounds):
-        step = delta.join(e.withColumnRenamed("src", "mid").withColumnRenamed("dst", "to"), delta["dst"] == F.col("mid")).select(
-            "src", F.col("to").alias("dst")).distinct()
-        delta = _cut(step.join(reach, ["src", "dst"], "left_anti"))
-        if delta.isEmpty():
+def _closure(e: DataFrame) -> DataFrame:
+    """Transitive closure ``(src, dst)`` of directed edges; new pairs are extended by all known ones each round."""
+    reach = _cut(e.distinct())
+    new = reach
+    while True:
+        rest = reach.select(F.col("src").alias("mid"), F.col("dst").alias("to"))
+        longer = new.join(rest, F.col("dst") == F.col("mid")).select("src", F.col("to").alias("dst")).distinct()
+        new = _cut(longer.join(reach, ["src", "dst"], "left_anti"))
+        if new.isEmpty():
             return reach
-        reach = _cut(reach.unionByName(delta))
-    raise RuntimeError("closure did not converge")
+        reach = _cut(reach.unionByName(new))

@@ -1,8 +1,8 @@
 """Exact order statistics by histogram narrowing.
 
 The k-th smallest value is found without sorting the column.  When k (or
-n - k) is small, each task keeps only its k smallest (largest) values and the
-driver merges those bounded lists.  Otherwise each pass counts values per
+n - k) is small, each task keeps only its k smallest (largest) values and one
+task merges those bounded lists; no rows reach the driver.  Otherwise each pass counts values per
 equal-width bucket (a map-side combined aggregate whose result has at most
 ``n_buckets`` rows), keeps only the bucket holding rank k, and repeats inside
 it.  Once the bucket is small, or holds a single distinct value, the answer is
@@ -32,15 +32,15 @@ def kth_smallest(values: DataFrame, col: str, k: int):
     if n < k:
         return n, None
     if k <= FINAL_SORT_ROWS:
-        return n, df.orderBy("v").limit(k).collect()[-1]["v"]
+        return n, df.orderBy("v").limit(k).agg(F.max("v")).first()[0]
     if n - k + 1 <= FINAL_SORT_ROWS:
-        return n, df.orderBy(F.col("v").desc()).limit(n - k + 1).collect()[-1]["v"]
+        return n, df.orderBy(F.col("v").desc()).limit(n - k + 1).agg(F.min("v")).first()[0]
     lo, hi, rank, size = row["lo"], row["hi"], k, n
     for _ in range(MAX_PASSES):
         if lo == hi:
             return n, lo
         if size <= FINAL_SORT_ROWS:
-            return n, df.orderBy("v").limit(rank).collect()[-1]["v"]
+            return n, df.orderBy("v").limit(rank).agg(F.max("v")).first()[0]
         lo_d, hi_d = float(lo), float(hi)
         width = (hi_d - lo_d) / N_BUCKETS
         if width <= 0:

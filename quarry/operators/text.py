@@ -49,7 +49,7 @@ def neighbour_counts(neighbours: DataFrame) -> DataFrame:
     return neighbours.groupBy("word").agg(F.count(F.lit(1)).alias("n_neighbours"))
 
 
-def shortest_chain(neighbours: DataFrame, first: str, second: str, max_steps: int = 10_000) -> DataFrame:
+def shortest_chain(neighbours: DataFrame, first: str, second: str) -> DataFrame:
     """``(step, word)`` of a fewest-hop chain from ``first`` to ``second``; empty when none or equal.
 
     Breadth-first levels from ``first`` are frontier joins against the edge
@@ -71,7 +71,7 @@ def shortest_chain(neighbours: DataFrame, first: str, second: str, max_steps: in
     frontier = level
     depth = 0
     found = False
-    while depth < max_steps:
+    while True:
         depth += 1
         nxt = frontier.join(e, "word").select(F.col("neighbour").alias("word")).distinct()
         nxt = nxt.join(visited, "word", "left_anti").withColumn("level", F.lit(depth))

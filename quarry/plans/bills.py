@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.order_stats import kth_smallest
-from quarry.operators.positions import dense_positions, hash_bucket
+from quarry.operators.positions import dense_positions, hash_bucket, quantile_bucket
 from quarry.operators.timeline import neighbours, rolling_sums
-from quarry.session import scratch_path, set_aside, use_utc
+from quarry.session import cut_lineage, scratch_path, set_aside, use_utc
 from quarry.sources import bills as B
 from quarry.sources.tables import load, spread
 
@@ -162,18 +162,30 @@ def account_first_last_bill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def account_daily_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accounts ranked within each day by total: rank, dense rank, row number, quartile and percent rank."""
-    t = daily_totals(bills(spark, tables_dir, only=("account", "bill_ts", "amount", "txn_type"))).where(F.col("total").isNotNull())
-    by_total = Window.partitionBy("day").orderBy(F.col("total").desc())
-    by_row = Window.partitionBy("day").orderBy(F.col("total").desc(), F.col("account"))
-    return t.select(
-        "day", "account", "total",
-        F.rank().over(by_total).alias("rnk"),
-        F.dense_rank().over(by_total).alias("dense"),
-        F.row_number().over(by_row).alias("row_no"),
-        F.ntile(4).over(by_row).alias("quartile"),
-        F.percent_rank().over(by_total).alias("pct"),
-    )
+    """Accounts ranked within each day by total: rank, dense rank, row number, quartile and percent rank.
+
+    Accounts are ranked inside ranges of totals and moved up by the sizes of the
+    higher ranges of the day, so no task sorts a whole day.
+    """
+    t = cut_lineage(daily_totals(bills(spark, tables_dir, only=("account", "bill_ts", "amount", "txn_type"))).where(
+        F.col("total").isNotNull()))
+    t = t.withColumn("_range", quantile_bucket(t, "total"))
+    higher = Window.partitionBy("day").orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    day_starts = t.groupBy("day", "_range").agg(F.count(F.lit(1)).alias("_n"), F.count_distinct("total").alias("_d")).select(
+        "day", "_range", F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_rows"),
+        F.coalesce(F.sum("_d").over(higher), F.lit(0)).alias("_totals"), F.sum("_n").over(Window.partitionBy("day")).alias("n"))
+    by_total = Window.partitionBy("day", "_range").orderBy(F.desc("total"))
+    by_row = Window.partitionBy("day", "_range").orderBy(F.desc("total"), "account")
+    ranked = t.join(day_starts, ["day", "_range"]).select(
+        "day", "account", "total", (F.col("_rows") + F.rank().over(by_total)).cast("int").alias("rnk"),
+        (F.col("_totals") + F.dense_rank().over(by_total)).cast("int").alias("dense"),
+        (F.col("_rows") + F.row_number().over(by_row)).cast("int").alias("row_no"), "n")
+    # The first n % 4 quarters have one row more than the others.
+    quartile = F.expr("""if(row_no <= n % 4 * (n div 4 + 1), (row_no - 1) div (n div 4 + 1),
+                            n % 4 + (row_no - 1 - n % 4 * (n div 4 + 1)) div greatest(n div 4, 1)) + 1""")
+    pct = F.when(F.col("n") > 1, (F.col("rnk") - 1) / (F.col("n") - 1)).otherwise(0.0)
+    return ranked.select("day", "account", "total", "rnk", "dense", "row_no", quartile.cast("int").alias("quartile"),
+                         pct.alias("pct"))
 
 
 def _timed_bills(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = (),

@@ -91,3 +91,11 @@ def test_reach_counts(spark):
     hubs = spark.createDataFrame([(1,), (9,)], "source bigint")
     got = {(r.source, r.hops): r.reached for r in G.reach_counts(e, hubs, 3).collect()}
     assert got == {(1, 1): 2, (1, 2): 3, (1, 3): 4, (9, 1): 0, (9, 2): 0, (9, 3): 0}
+
+
+def test_long_routes(spark):
+    n = 300
+    edges = spark.range(n).selectExpr("id as src", "id + 1 as dst", "1L as weight")
+    got = G.shortest_paths(edges)
+    assert got.where(f"src = 0 and dst = {n}").first().dist == n
+    assert got.count() == (n + 1) * (n + 2) // 2
