@@ -30,6 +30,8 @@ SAMPLE = 20_000
 CELL_SIZE = 256
 MOST_CODEWORDS = 1024
 BLOCK = 2048
+# A task holds one block of resident vectors and so many blocks of searching ones.
+SEARCHES = 4
 
 
 def unit_rows(column: pa.Array) -> np.ndarray:
@@ -160,14 +162,16 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE, recall: float = TAR
     placed = cut_lineage(usual.select("first", "embedding", "copies").mapInArrow(
         assign, f"first long, embedding {kind}, copies long, home long, visits array<long>"))
     # One row per cell of the grid, of which there are at most MOST_CODEWORDS squared.
-    cells = placed.groupBy(F.col("home").alias("cell")).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    residents = placed.groupBy(F.col("home").alias("cell")).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    searches = placed.select(F.explode("visits").alias("cell")).groupBy("cell").agg(
+        F.ceil(F.count(F.lit(1)) / (SEARCHES * BLOCK)).cast("int").alias("wide"))
+    cells = residents.join(searches, "cell")
     searching = placed.select("first", "embedding", "copies", F.explode("visits").alias("cell"), F.lit(False).alias("home"))
     resident = placed.select("first", "embedding", "copies", F.col("home").alias("cell"), F.lit(True).alias("home"))
-    # The searching vectors of a cell are several times its residents; both are dealt into blocks, and all blocks meet.
+    # A crowded cell sends its vectors to search the cells around it too, so searches are counted apart from residents.
     rows = searching.unionByName(resident).join(cells, "cell")
-    wide = F.col("blocks") * F.lit(min(visits, 8))
-    own_block = F.pmod(F.xxhash64("first"), F.when(F.col("home"), F.col("blocks")).otherwise(wide)).cast("int")
-    others = F.sequence(F.lit(0), F.when(F.col("home"), wide).otherwise(F.col("blocks")) - 1)
+    own_block = F.pmod(F.xxhash64("first"), F.when(F.col("home"), F.col("blocks")).otherwise(F.col("wide"))).cast("int")
+    others = F.sequence(F.lit(0), F.when(F.col("home"), F.col("wide")).otherwise(F.col("blocks")) - 1)
     rows = rows.withColumn("own", own_block).withColumn("other", F.explode(others)).select(
         "first", "embedding", "copies", "home", "cell",
         F.when(F.col("home"), F.col("own")).otherwise(F.col("other")).alias("resident_block"),
