@@ -90,11 +90,16 @@ def mix(docs: DataFrame, seed: int = 0, text: str = "text", **shares) -> DataFra
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix with their own columns, each as often as its taken words round to whole texts."""
-    times = F.round(F.col("taken") / F.col("size")).cast("int")
-    chosen = mix(docs).where("size > 0").select("doc_id", times.alias("_times")).where("_times > 0").distinct()
-    copies = docs.join(chosen, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-    return copies.select([F.col(f"`{c}`") for c in docs.columns])
+    """The documents of the mix with their own columns, each as often as its taken words round to whole texts.
+
+    Rows of one source that share a ``doc_id``, or have none, are repeated alike.  Texts without words are left out.
+    """
+    times = F.round(F.avg(F.col("taken") / F.col("size"))).cast("int")
+    chosen = mix(docs).where("size > 0").groupBy(F.col("doc_id").alias("_doc"), F.col("source").alias("_source")).agg(
+        times.alias("_times")).where("_times > 0")
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & F.col("source").eqNullSafe(F.col("_source"))
+    copies = docs.join(chosen, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+    return copies.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select([F.col(f"`{c}`") for c in docs.columns])
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
