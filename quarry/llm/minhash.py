@@ -5,7 +5,7 @@ shingles, the second is applied again and again after shifting the result by
 one more place.  Documents that agree on a band of coordinates become
 candidates; joined candidates form families, and inside a family full shingle
 sets are compared in blocks, so links are exact and a large family is spread
-over many tasks.
+over many tasks that grow with it.
 
 Texts with equal shingle sets are handled as one, which keeps thousands of
 exact copies from being compared with each other.
@@ -72,7 +72,7 @@ def signatures(shingles: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
 
 
 def sketch(docs: DataFrame, size: int, text: str = "text") -> DataFrame:
-    """``(doc_id, n_shingles, set_a, set_b, bands)`` per document; equal sets have equal ``set_a, set_b``."""
+    """``(doc_id, text_key, n_shingles, set_a, set_b, bands)`` per document; equal sets have equal ``set_a, set_b``."""
 
     def run(batches):
         table = H.Powers()
@@ -95,11 +95,12 @@ def sketch(docs: DataFrame, size: int, text: str = "text") -> DataFrame:
                 flat = pa.array(bands.view(np.int64).ravel())
                 lists = pa.ListArray.from_arrays(np.arange(0, len(bands) * BANDS + 1, BANDS, dtype=np.int32), flat)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[lo:hi], pa.array(n.astype(np.int64)), *map(pa.array, sums.view(np.int64)), lists],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+                    [batch.column(0)[lo:hi], batch.column(2)[lo:hi], pa.array(n.astype(np.int64)),
+                     *map(pa.array, sums.view(np.int64)), lists],
+                    ["doc_id", "text_key", "n_shingles", "set_a", "set_b", "bands"])
 
-    return docs.select(F.col("doc_id").cast("long"), text).mapInArrow(
-        run, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>")
+    return docs.select(F.col("doc_id").cast("long"), text, F.xxhash64(text)).mapInArrow(
+        run, "doc_id long, text_key long, n_shingles long, set_a long, set_b long, bands array<long>")
 
 
 def _linked(shingles: np.ndarray, doc: np.ndarray, n: int, percent: int) -> np.ndarray:
@@ -132,22 +133,11 @@ def _roots(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
         root = low
 
 
-def verified_links(docs: DataFrame, families: DataFrame, size: int, percent: int, text: str = "text") -> DataFrame:
-    """``(src, dst)`` links that connect exactly those documents of a family that verified pairs connect.
+def compare_groups(docs: DataFrame, placed: DataFrame, size: int, percent: int, text: str = "text") -> DataFrame:
+    """``(src, dst)`` links within each task of ``(node, component, task)``, verified on full shingle sets.
 
-    A family is cut into blocks of about ``BLOCK`` documents and every two
-    blocks meet in one task; small families share a task.
+    They connect exactly the documents of a component that linked pairs in this task connect.
     """
-    sizes = families.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
-    n_tasks = max(1, families.count() // BLOCK)
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    placed = (families.join(sizes, "component")
-              .withColumn("block", own)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-              .select("node", "component",
-                      F.when(blocks > 1, F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")))
-                      .otherwise(F.pmod(F.xxhash64("component"), F.lit(n_tasks))).alias("task")))
 
     def compare(group: pa.Table) -> pa.Table:
         table = H.Powers()
@@ -169,11 +159,52 @@ def verified_links(docs: DataFrame, families: DataFrame, size: int, percent: int
     return texts.join(placed, "node").groupBy("task").applyInArrow(compare, "src long, dst long")
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
-    """``(doc_id, n_shingles, component_id, kept)``: each document with the smallest id it reaches by links.
+def verified_links(docs: DataFrame, families: DataFrame, size: int, percent: int, text: str = "text",
+                   block: int = BLOCK) -> DataFrame:
+    """``(src, dst)`` links that connect exactly those documents of a family that verified pairs connect.
+
+    A family is cut into blocks of about ``block`` documents.  First each block
+    is compared within itself and with the family's smallest document, which
+    settles small families and joins nearly all of a large one.  Then only the
+    documents outside a family's largest connected part meet its other blocks,
+    so the work grows with the family and not with its square.
+    """
+    sizes = families.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+    n_tasks = max(1, families.count() // block)
+    blocks = F.ceil(F.col("members") / block).cast("int")
+    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    everywhere = F.sequence(F.lit(0), blocks - 1)
+    sized = families.join(sizes, "component")
+    placed = sized.withColumn(
+        "block", F.explode(F.when(F.col("node") == F.col("component"), everywhere).otherwise(F.array(own)))).select(
+        "node", "component", F.when(blocks > 1, F.xxhash64("component", "block"))
+        .otherwise(F.pmod(F.xxhash64("component"), F.lit(n_tasks))).alias("task"))
+    near = cut_lineage(compare_groups(docs, placed, size, percent, text))
+
+    large = sized.where(F.col("members") > block).select("node", "component")
+    parts = connected_components(near).select("node", F.col("component").alias("part"))
+    parted = cut_lineage(large.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node")))
+    biggest = parted.groupBy("component", "part").agg(F.count(F.lit(1)).alias("n")).groupBy("component").agg(
+        F.max_by("part", F.struct("n", "part")).alias("main"), F.max("n").alias("n_main"), F.sum("n").alias("n_all"))
+    # The blocks outside the largest part are numbered first; every one of them meets all blocks.
+    outer = F.ceil((F.col("n_all") - F.col("n_main")) / block).cast("int")
+    inner = F.ceil(F.col("n_main") / block).cast("int")
+    outside = F.col("part") != F.col("main")
+    rest = parted.join(biggest.where("n_main < n_all"), "component").select(
+        "node", "component", outer.alias("outer"), F.when(outside, outer + inner).otherwise(outer).alias("met"),
+        F.when(outside, F.pmod(F.xxhash64("node"), outer)).otherwise(
+            outer + F.pmod(F.xxhash64("node"), inner)).cast("int").alias("block"))
+    crossed = rest.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("met") - 1))).select(
+        "node", "component", F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("task"))
+    return near.union(compare_groups(docs, crossed, size, percent, text))
+
+
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str = "text",
+                    block: int = BLOCK) -> DataFrame:
+    """``(doc_id, n_shingles, component_id, kept, text_key)``: each document with the smallest id it reaches by links.
 
     Two documents are linked when they share at least ``percent`` of the
-    shingles of ``size`` words that either has.
+    shingles of ``size`` words that either has.  ``text_key`` is a hash of the text.
     """
     drawn = cut_lineage(sketch(docs, size, text))
     live = drawn.where("n_shingles > 0 and doc_id is not null")
@@ -185,23 +216,31 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str
     star = keys.join(shared, "band").where("first > lowest").select(
         F.col("first").alias("src"), F.col("lowest").alias("dst"))
     families = cut_lineage(connected_components(star))
-    links = cut_lineage(verified_links(docs, families, size, percent, text))
+    links = cut_lineage(verified_links(docs, families, size, percent, text, block))
     reached = connected_components(links).withColumnRenamed("node", "first")
     of_set = first.drop("bands").join(reached, "first", "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("component", "first").alias("component"))
     joined = drawn.drop("bands").join(of_set, ["set_a", "set_b", "n_shingles"], "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     component = F.when(F.col("doc_id").isNotNull(), component)
-    return joined.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
-        "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+    return joined.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(
+        F.col("doc_id") == component, F.lit(True)).alias("kept"), "text_key")
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
-    """The documents without those that have a near duplicate of smaller id in their component."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """The documents without those that have a near duplicate of smaller id in their component.
+
+    Of rows with the same ``doc_id`` and text, one stays.
+    """
+    judged = cut_lineage(near_duplicates(docs).where("n_shingles > 0 and doc_id is not null").groupBy(
+        F.col("doc_id").alias("_doc"), F.col("text_key").alias("_text")).agg(
+        F.max("kept").alias("_kept"), F.count(F.lit(1)).alias("_times")).where("not _kept or _times > 1"))
+    same = (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_text"))
+    once = docs.join(judged, same, "left_anti")
+    repeated = docs.join(judged.where("_kept"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.union(repeated).select([F.col(f"`{c}`") for c in docs.columns])
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate components of all documents by two-word shingles."""
-    return near_duplicates(load(spark, tables_dir, "documents"), size=2)
+    return near_duplicates(load(spark, tables_dir, "documents"), size=2).drop("text_key")

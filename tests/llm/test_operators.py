@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.llm import (
     byte_bpe, embedding_links, language_id, line_dedup, minhash, mixing, private_data, quality_model, quality_rules, sharding,
@@ -113,7 +114,8 @@ def test_tokens_equal_the_library(docs):
         assert decoded == library.decode(want, skip_special_tokens=False)
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [minhash.BLOCK, 4])
+def test_near_duplicates_equal_brute_force(spark, block):
     rng = np.random.default_rng(5)
     rows = []
     for i in range(120):
@@ -128,10 +130,30 @@ def test_near_duplicates_equal_brute_force(spark):
         if new == root:
             break
         root = new
-    got = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), size=2).orderBy("doc_id").collect()
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = minhash.near_duplicates(table, size=2, block=block).orderBy("doc_id").collect()
     assert [r.component_id for r in got] == root
 
 
+def test_repeated_rows_and_missing_ids(spark):
+    a, b = _prose(1), _prose(2)
+    rows = [(1, a, "s"), (1, a, "s"), (2, a + " more", "s"), (3, b, None), (None, a, "s"), (None, None, None), (4, "", "s"), (4, "", "s")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("lang", F.lit(None).cast("string"))
+    kept = [(r.doc_id, r.text) for r in minhash.keep_first(table).collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (3, b), (None, a), (None, None), (4, ""), (4, "")], key=str)
+    mixed = [r.doc_id for r in mixing.mixed_documents(table).collect()]
+    assert 4 not in mixed and mixed.count(1) % 2 == 0 and all(mixed.count(i) <= 2 for i in (2, 3, None))
+    for name, operator in OPERATORS.items():
+        assert operator(table).count() == len(rows), name
+
+
+def test_earlier_place_stays_within_a_text(spark):
+    lines = [f"a line that was made up for this test, number {i}" for i in "12"]
+    for text in ("\n".join(lines), "\n".join(reversed(lines))):
+        table = spark.createDataFrame([(1, text)], "doc_id long, text string")
+        assert line_dedup.without_repeated_lines(table).head().text == text.split("\n")[0]
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(40, 8)).repeat(5, 0) + rng.normal(size=(200, 8)) * 0.1
