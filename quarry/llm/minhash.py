@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import wordhash as H
 from quarry.operators.graph import connected_components
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, set_aside
 from quarry.sources.tables import load
 
 BANDS = 32
@@ -133,6 +133,11 @@ def _roots(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
         root = low
 
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` as a table of known size, so that a join with texts need not shuffle them while the table is small."""
+    return rows.sparkSession.read.parquet(set_aside(rows, name))
+
+
 def compare_groups(docs: DataFrame, placed: DataFrame, size: int, percent: int, text: str = "text") -> DataFrame:
     """``(src, dst)`` links within each task of ``(node, component, task)``, verified on full shingle sets.
 
@@ -156,7 +161,7 @@ def compare_groups(docs: DataFrame, placed: DataFrame, size: int, percent: int,
         return pa.table({"src": src[src != dst], "dst": dst[src != dst]})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col(text).alias("text"))
-    return texts.join(placed, "node").groupBy("task").applyInArrow(compare, "src long, dst long")
+    return texts.join(_written(placed, "compared"), "node").groupBy("task").applyInArrow(compare, "src long, dst long")
 
 
 def verified_links(docs: DataFrame, families: DataFrame, size: int, percent: int, text: str = "text",
@@ -232,9 +237,9 @@ def keep_first(docs: DataFrame) -> DataFrame:
 
     Of rows with the same ``doc_id`` and text, one stays.
     """
-    judged = cut_lineage(near_duplicates(docs).where("n_shingles > 0 and doc_id is not null").groupBy(
+    judged = _written(near_duplicates(docs).where("n_shingles > 0 and doc_id is not null").groupBy(
         F.col("doc_id").alias("_doc"), F.col("text_key").alias("_text")).agg(
-        F.max("kept").alias("_kept"), F.count(F.lit(1)).alias("_times")).where("not _kept or _times > 1"))
+        F.max("kept").alias("_kept"), F.count(F.lit(1)).alias("_times")).where("not _kept or _times > 1"), "near_copies")
     same = (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_text"))
     once = docs.join(judged, same, "left_anti")
     repeated = docs.join(judged.where("_kept"), same, "left_semi").dropDuplicates(["doc_id", "text"])
