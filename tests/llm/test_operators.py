@@ -85,7 +85,14 @@ def test_lines_within_one_edit_go(spark):
     rows = [(1, a), (2, a[:9] + a[10:] + "\nshort"), (3, a[:-1] + "X"), (4, "b" + a + "b"), (5, a + "\n" + a), (6, "new\n" * 3)]
     out = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert out == {1: a, 2: "short", 3: "", 4: "b" + a + "b", 5: "", 6: "new\n" * 3}
+    assert out == {1: a, 2: "short", 3: "", 4: "b" + a + "b", 5: "", 6: "new\n"}
+
+
+def test_short_lines_go_when_they_repeat(spark):
+    rows = [(1, "Made up.\n\nOne."), (2, "Made up.\n\n \nMade up!\nTwo."), (3, "Two.\nThree.\n\nThree.")]
+    out = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.without_repeated_lines(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out == {1: (rows[0][1], 0), 2: ("\n \nMade up!\nTwo.", 1), 3: ("Three.\n", 2)}
 
 
 def test_surrogates_hide_and_agree(spark):
