@@ -80,12 +80,13 @@ def test_rebalancing_moves_little():
     assert size.max() < 1.02 * size.mean() and held[before != after].sum() < 0.13 * held.sum()
 
 
-def test_lines_within_one_edit_go(spark):
+def test_near_lines_go(spark):
     a = "a line that was made up for this test, number one"
-    rows = [(1, a), (2, a[:9] + a[10:] + "\nshort"), (3, a[:-1] + "X"), (4, "b" + a + "b"), (5, a + "\n" + a), (6, "new\n" * 3)]
+    rows = [(1, a), (2, a[:9] + a[10:] + "\nshort"), (3, a[:-1] + "X"), (4, "b" + a + "b"), (5, a + "\n" + a), (6, "new\n" * 3),
+            (7, a.replace("number", "letter")), (8, a.replace("line", "text")), (9, a.replace("this test", "a trial run"))]
     out = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert out == {1: a, 2: "short", 3: "", 4: "b" + a + "b", 5: "", 6: "new\n"}
+    assert out == {1: a, 2: "short", 3: "", 4: "", 5: "", 6: "new\n", 7: "", 8: "", 9: rows[8][1]}
 
 
 def test_short_lines_go_when_they_repeat(spark):
