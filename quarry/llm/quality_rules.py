@@ -4,7 +4,8 @@ A modified Kneser-Ney model over four-grams of character classes is counted by
 Spark from every text.  Clean prose of one language has nearly the same
 perplexity everywhere, while markup, tables, shouting and loops fall outside
 that band on one side or the other, so each language gets a lower and an upper
-bound from the quartiles of its own documents.
+bound from the quartiles of its own documents, however few they are.  Documents
+without a language have no band, and the base rule alone decides on them.
 
 There are 64 character classes, so at most 64**4 four-grams exist whatever the
 size of the corpus; that bounds the model that is sent to the executors.
@@ -32,8 +33,8 @@ MAX_REPEAT_PERCENT = 50
 # Half-width of a band beyond the quartiles: so many interquartile ranges, and at least this share of the median.
 BAND_RANGES = 5.0
 BAND_LEAST = 0.08
-# Languages below this share of the documents use the band of the whole corpus, so there are at most 1,000 bands.
-LEAST_SHARE = 0.001
+# So many bands are sent to every executor; more are joined by language.
+SENT_BANDS = 100_000
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 STATISTICS = (*COUNTS, "log_perplexity")
@@ -191,32 +192,23 @@ def base_failed() -> Column:
 
 
 def perplexity_bands(scored: DataFrame, lang: str = "lang") -> DataFrame:
-    """``(band_lang, lowest, highest)`` per language from documents that pass the base rule.
-
-    The row whose ``band_lang`` is null holds the band of the whole corpus.
-    """
-    good = scored.where(~base_failed()).select(F.col(lang).alias("band_lang"), F.col("log_perplexity").alias("x"))
-    q = good.cube("band_lang").agg(
-        F.grouping("band_lang").alias("overall"), F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("x", [0.25, 0.5, 0.75], 10_000).alias("q"))
-    q = cut_lineage(q.where((F.col("overall") == 1) | F.col("band_lang").isNotNull()))
-    least = q.where("overall = 1").select((F.col("n") * LEAST_SHARE).alias("least"))
+    """``(band_lang, lowest, highest)`` per language from documents that pass the base rule."""
+    good = scored.where(~base_failed() & F.col(lang).isNotNull())
+    q = good.groupBy(F.col(lang).alias("band_lang")).agg(
+        F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000).alias("q"))
     width = F.greatest(BAND_RANGES * (F.col("q")[2] - F.col("q")[0]), BAND_LEAST * F.col("q")[1])
-    return q.join(F.broadcast(least), F.col("n") >= F.col("least")).select(
-        "band_lang", (F.col("q")[0] - width).alias("lowest"), (F.col("q")[2] + width).alias("highest"))
+    return cut_lineage(q.select("band_lang", (F.col("q")[0] - width).alias("lowest"), (F.col("q")[2] + width).alias("highest")))
 
 
 def judge(scored: DataFrame, bands: DataFrame, lang: str = "lang") -> DataFrame:
-    """Add ``base_failed`` and ``kept``: the base rule holds and the perplexity lies in its band."""
-    own = bands.where("band_lang is not null")
-    rest = bands.where("band_lang is null").select(F.col("lowest").alias("low_all"), F.col("highest").alias("high_all"))
-    x = F.col("log_perplexity")
-    inside = x.between(F.coalesce("lowest", "low_all"), F.coalesce("highest", "high_all"))
-    return (scored.join(F.broadcast(own), F.col(lang) == F.col("band_lang"), "left")
-            .join(F.broadcast(rest), F.lit(True), "left")
+    """Add ``base_failed`` and ``kept``: the base rule holds and the perplexity lies in the band of the language, if any."""
+    if bands.count() <= SENT_BANDS:
+        bands = F.broadcast(bands)
+    inside = F.col("log_perplexity").between(F.col("lowest"), F.col("highest"))
+    return (scored.join(bands, F.col(lang) == F.col("band_lang"), "left")
             .withColumn("base_failed", base_failed())
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(True)))
-            .drop("band_lang", "lowest", "highest", "low_all", "high_all"))
+            .drop("band_lang", "lowest", "highest"))
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -229,7 +221,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their own columns; texts are scored again rather than shuffled."""
     model = train(docs)
-    bands = cut_lineage(perplexity_bands(with_statistics(docs, model, keep=["lang"])))
+    bands = perplexity_bands(with_statistics(docs, model, keep=["lang"]))
     own = docs.columns
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"), "text", "lang")
     judged = judge(with_statistics(packed, model, keep=["row", "lang"]), bands)

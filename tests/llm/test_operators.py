@@ -96,6 +96,17 @@ def test_short_lines_go_when_they_repeat(spark):
     assert out == {1: (rows[0][1], 0), 2: ("\n \nMade up!\nTwo.", 1), 3: ("Three.\n", 2)}
 
 
+def test_rare_and_unnamed_languages_are_kept(spark):
+    # Invented prose; the rare language uses letters that the common one lacks.
+    rare = str.maketrans("abcdefghijklm", "nopqrstuvwxyz")
+    rows = [(i, _prose(i), "common") for i in range(1100)]
+    rows += [(2000, _prose(2000).translate(rare), "rare"), (2001, _prose(2001).translate(rare), None), (2002, "few words", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in quality_rules.score_documents(table).where("kept").collect()}
+    assert {2000, 2001} <= kept and 2002 not in kept
+    assert {r.doc_id for r in quality_rules.keep_good(table).collect()} == kept
+
+
 def test_surrogates_hide_and_agree(spark):
     # Invented people, numbers and addresses.
     rows = [(1, "Mrs. Anna Lund, a.lund@mail.example.com, 4000123412341234, +1 (555) 010-0199"),
