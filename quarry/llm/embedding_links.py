@@ -7,13 +7,15 @@ need to be met with the target recall, and every meeting is verified with
 double-precision products.  Cells are cut into blocks, so a crowded cell is
 compared by many tasks.
 
-Vectors with equal components are handled as one.  Null and zero vectors, those
-holding null or non-finite components, and those of another length than most
-link with nothing.  Rows without a ``vec_id`` take no part.
+Vectors with equal components are handled as one.  Vectors of different lengths
+have no cosine, so each length has an index of its own.  Null and zero vectors
+and those holding null or non-finite components link with nothing.  Rows without a ``vec_id`` take no part.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -74,7 +76,8 @@ class MultiIndex:
         a, b = (distances(part, book) for part, book in zip(self.halves(x), self.books))
         far = a[np.arange(len(x)), home // n] + b[np.arange(len(x)), home % n]
         before = [int((a[i][:, None] + b[i][None, :] < far[i]).sum()) for i in range(len(x))]
-        self.visits = min(n * n, int(np.quantile(before, recall)) + 1)
+        # So few vectors tell little about recall, and searching every cell costs little.
+        self.visits = n * n if n_vectors <= CELL_SIZE else min(n * n, int(np.quantile(before, recall)) + 1)
 
     def halves(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return (x[:, :self.half], x[:, self.half:]) if x.shape[1] > 1 else (x, x)
@@ -122,25 +125,11 @@ def link_group(ids: np.ndarray, x: np.ndarray, copies: np.ndarray, home: np.ndar
     return pa.table({"vec_id": ids[told], "links": counts[told], "root": root[told]})
 
 
-def near_vectors(vectors: DataFrame, cosine: float = COSINE, recall: float = TARGET_RECALL) -> DataFrame:
-    """``(vec_id, n_links, component_id, kept)`` for every row of ``(vec_id, embedding)``."""
+def links_of_length(vectors: DataFrame, count: int, cosine: float, recall: float) -> DataFrame:
+    """``(vec_id, links, root)`` from each compared block of ``count`` different vectors of one length."""
     spark = vectors.sparkSession
-    e = F.col("embedding")
-    sound = F.coalesce(
-        F.forall(e, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(e, lambda v: v != 0),
-        F.lit(False)) & F.col("vec_id").isNotNull()
-    keyed = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", sound.alias("sound")).withColumns({
-        "key_a": F.when(F.col("sound"), F.xxhash64("embedding")),
-        "key_b": F.when(F.col("sound"), F.xxhash64(F.lit(1), "embedding"))})
-    first = cut_lineage(keyed.where("sound").groupBy("key_a", "key_b").agg(
-        F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies"), F.any_value("embedding").alias("embedding")))
-    lengths = first.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").head(1)
-    alone = keyed.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    if not lengths:
-        return alone.withColumn("kept", F.lit(True))
-    usual = first.where(F.size("embedding") == lengths[0]["n"])
-    sample = usual.select("first", "embedding").orderBy(F.xxhash64("first")).limit(SAMPLE).toArrow()
-    index = MultiIndex(unit_rows(sample["embedding"]), lengths[0]["count"], cosine, recall)
+    sample = vectors.select("first", "embedding").orderBy(F.xxhash64("first")).limit(SAMPLE).toArrow()
+    index = MultiIndex(unit_rows(sample["embedding"]), count, cosine, recall)
     books, visits, half = index.books, index.visits, index.half
     shipped = spark.sparkContext.broadcast((books, visits, half))
 
@@ -158,8 +147,8 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE, recall: float = TAR
                     [*part.columns, pa.array(own.cells(x).astype(np.int64)), lists],
                     ["first", "embedding", "copies", "home", "visits"])
 
-    kind = usual.schema["embedding"].dataType.simpleString()
-    placed = cut_lineage(usual.select("first", "embedding", "copies").mapInArrow(
+    kind = vectors.schema["embedding"].dataType.simpleString()
+    placed = cut_lineage(vectors.select("first", "embedding", "copies").mapInArrow(
         assign, f"first long, embedding {kind}, copies long, home long, visits array<long>"))
     # One row per cell of the grid, of which there are at most MOST_CODEWORDS squared.
     residents = placed.groupBy(F.col("home").alias("cell")).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
@@ -181,8 +170,27 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE, recall: float = TAR
         return link_group(group["first"].to_numpy(), unit_rows(group["embedding"]), group["copies"].to_numpy(),
                           group["home"].to_numpy(), cosine)
 
-    found = cut_lineage(rows.groupBy("cell", "resident_block", "search_block").applyInArrow(
+    return cut_lineage(rows.groupBy("cell", "resident_block", "search_block").applyInArrow(
         compare, "vec_id long, links long, root long"))
+
+
+def near_vectors(vectors: DataFrame, cosine: float = COSINE, recall: float = TARGET_RECALL) -> DataFrame:
+    """``(vec_id, n_links, component_id, kept)`` for every row of ``(vec_id, embedding)``."""
+    e = F.col("embedding")
+    sound = F.coalesce(
+        F.forall(e, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(e, lambda v: v != 0),
+        F.lit(False)) & F.col("vec_id").isNotNull()
+    keyed = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", sound.alias("sound")).withColumns({
+        "key_a": F.when(F.col("sound"), F.xxhash64("embedding")),
+        "key_b": F.when(F.col("sound"), F.xxhash64(F.lit(1), "embedding"))})
+    first = cut_lineage(keyed.where("sound").groupBy("key_a", "key_b").agg(
+        F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies"), F.any_value("embedding").alias("embedding")))
+    lengths = first.groupBy(F.size("embedding").alias("n")).count().orderBy("n").collect()
+    alone = keyed.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    if not lengths:
+        return alone.withColumn("kept", F.lit(True))
+    found = reduce(DataFrame.unionByName, [
+        links_of_length(first.where(F.size("embedding") == r["n"]), r["count"], cosine, recall) for r in lengths])
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     reached = connected_components(found.where("vec_id != root").select(
         F.col("vec_id").alias("src"), F.col("root").alias("dst")))

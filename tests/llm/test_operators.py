@@ -183,3 +183,12 @@ def test_vectors_equal_brute_force(spark):
     got = embedding_links.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).orderBy("vec_id").collect()
     assert sum(r.n_links for r in got[:200]) >= 0.97 * want.sum()
     assert all(r.n_links <= w for r, w in zip(got, want)) and all(r.kept and r.n_links == 0 for r in got[200:])
+
+
+def test_vectors_of_every_length_link(spark):
+    rows = [(i, [1.0, i / 100, 0.0, 0.0]) for i in range(6)] + [(i, [1.0, i / 100, 0.0]) for i in range(10, 13)]
+    rows += [(20, [2.0]), (21, [3.0]), (22, [-1.0]), (30, [1.0, 0.0])]
+    got = embedding_links.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {
+        **{i: (5, 0) for i in range(6)}, **{i: (2, 10) for i in range(10, 13)},
+        20: (1, 20), 21: (1, 20), 22: (0, 22), 30: (0, 30)}
