@@ -84,7 +84,7 @@ class WordCodes:
     def __init__(self, words: list[bytes], longest: int = 1):
         self.longest = longest
         self.shifts = _byte_shifts(32) if longest > 1 else []
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        self.automaton = ahocorasick.Automaton()
         for word in words:
             self.automaton.add_word(f" {word.decode('latin-1')} ", zlib.crc32(word) << 8 | len(word))
         self.automaton.make_automaton()
