@@ -15,7 +15,7 @@ from quarry.operators.levels import floor_div
 from quarry.operators.positions import dense_positions, quantile_bucket
 from quarry.session import use_utc
 from quarry.session import set_aside
-from quarry.sources.tables import load
+from quarry.sources.tables import load, table_path
 
 TAIL_BATCH_ROWS = 100
 
@@ -122,7 +122,7 @@ def model_tail_names_stream(spark: SparkSession, tables_dir: str, out_dir: str |
     from quarry.streaming.model_tail import latest_names, tail_model_table
 
     out_dir = out_dir or scratch_path(spark, "model_tail")
-    return latest_names(spark, tail_model_table(spark, model_rows(spark, tables_dir), out_dir))
+    return latest_names(spark, tail_model_table(spark, table_path(tables_dir, "model_rows"), out_dir))
 
 
 def model_changelog_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -131,4 +131,4 @@ def model_changelog_stream(spark: SparkSession, tables_dir: str, out_dir: str |
     from quarry.streaming.model_tail import changelog_rows, tail_model_table
 
     out_dir = out_dir or scratch_path(spark, "model_changelog")
-    return changelog_rows(spark, tail_model_table(spark, model_rows(spark, tables_dir), out_dir))
+    return changelog_rows(spark, tail_model_table(spark, table_path(tables_dir, "model_rows"), out_dir))

@@ -19,6 +19,9 @@ DEFAULT_CONF = {
 }
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def build_session(master: str | None = None, app_name: str = "quarry", conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with adaptive execution and UTC time."""
     builder = SparkSession.builder.appName(app_name)
@@ -83,6 +86,16 @@ def set_aside(rows, name: str, path: str | None = None) -> str:
 
 
 def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and return it with a fresh, short plan."""
+    """Materialise ``df`` in the shared checkpoint folder and return it with a fresh, short plan.
+
+    The shuffle files behind it are deleted as soon as it is written, so a chain
+    of steps never holds more of them than its largest step.
+    """
+    conf = df.sparkSession.conf
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)  # a frame takes the setting over when it is made
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)

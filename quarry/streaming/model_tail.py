@@ -1,91 +1,46 @@
 """Tailing the append-only model table in capped micro-batches.
 
-The table is read in increasing ``id`` order, at most ``max_rows`` rows per
-micro-batch.  Each finished batch records the last ``id`` it read; a run starts
-after the largest recorded one, so rows added since, also after a part-filled
-batch, are read next and none twice.  A snapshot of the unread rows, sorted by
-batch number, lets each batch read only its own rows through Parquet min/max
-pruning.  A ``rate-micro-batch`` stream is the clock: one batch per trigger.
-
-Each batch appends, under its own ``batch_no`` folder, one row per creation
-time that occurs in it, with every non-null name of that time read so far in
-id order.  A replayed batch overwrites its own folder.  Updates and deletes of
-rows already read are not captured.
+The stream reads the table in increasing ``id`` order, at most ``max_rows`` rows per
+batch, and keeps the names of each creation time in its state.  In update mode a
+batch hands on only the creation times that it touched, each with all its names so
+far, and appends them to the changelog under its own ``batch_no``.  A replayed
+batch overwrites its own folder.  After a stop the stream goes on from its
+checkpoint.  Updates and deletes of rows already read are not captured.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.plans.models import TAIL_BATCH_ROWS, names_text, with_tail_batch
-from quarry.session import path_exists
-
-ITEMS = "array<struct<id:bigint,name:string>>"
-
-
-def _tail_batch(spark: SparkSession, snapshot: str, changelog: str, progress: str, b: int) -> None:
-    rows = spark.read.parquet(snapshot).where(F.col("batch_no") == b)
-    fresh = rows.groupBy("creatTime").agg(F.collect_list(F.struct("id", "name")).alias("items"))
-    times = fresh.select("creatTime")
-    if path_exists(spark, changelog):
-        old = spark.read.parquet(changelog).where(F.col("batch_no") < b).join(times, "creatTime", "left_semi")
-        latest = old.groupBy("creatTime").agg(F.max_by("items", "batch_no").alias("old"))
-        fresh = fresh.join(latest, "creatTime", "left").select(
-            "creatTime", F.concat(F.coalesce("old", F.array().cast(ITEMS)), "items").alias("items"))
-    out = fresh.select("creatTime", F.array_sort("items").alias("items")).withColumn("names", names_text(F.col("items")))
-    out.write.mode("overwrite").parquet(f"{changelog}/batch_no={b}")
-    rows.agg(F.max("id").alias("last_id")).write.mode("overwrite").parquet(f"{progress}/batch_no={b}")
+from quarry.plans.models import TAIL_BATCH_ROWS, names_text
+from quarry.session import path_exists, use_utc
+from quarry.sources.id_tail import tail_stream
 
 
-def _read_so_far(spark: SparkSession, progress: str) -> tuple[int | None, int]:
-    """The last id read and the number of the next batch."""
-    if not path_exists(spark, progress):
-        return None, 0
-    last = spark.read.parquet(progress).agg(F.max("last_id"), F.max("batch_no")).first()
-    return last[0], last[1] + 1
+def tail_model_table(spark: SparkSession, path: str, out_dir: str, max_rows: int = TAIL_BATCH_ROWS) -> str:
+    """Tail the table at ``path`` to its present end; return the changelog's path below ``out_dir``."""
+    changelog = f"{out_dir}/changelog"
+    use_utc(spark)
+    rows = tail_stream(spark, path, ["id", "name", "creatTime"], maxRows=max_rows)
+    names = rows.groupBy("creatTime").agg(F.collect_list(F.struct("id", "name")).alias("items")).select(
+        "creatTime", names_text(F.col("items")).alias("names"))
 
+    def append(changed: DataFrame, batch_no: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{changelog}/batch_no={batch_no}")
 
-def tail_model_table(spark: SparkSession, rows: DataFrame, out_dir: str, max_rows: int = TAIL_BATCH_ROWS,
-                     stop_after: int | None = None, poll_seconds: float = 0.2) -> str:
-    """Tail ``rows`` (``id, name, creatTime, modifyTime``) into ``out_dir/changelog``; return that path.
-
-    Runs until every row present at start has been read, or until
-    ``stop_after`` batches have run in this call.
-    """
-    snapshot = f"{out_dir}/snapshot/run={uuid.uuid4().hex[:8]}"
-    changelog, progress = f"{out_dir}/changelog", f"{out_dir}/progress"
-    last_id, first = _read_so_far(spark, progress)
-    unread = rows.select("id", "name", "creatTime")
-    if last_id is not None:
-        unread = unread.where(F.col("id") > last_id)
-    positioned = with_tail_batch(unread, max_rows).withColumn("batch_no", F.col("batch_no") + first)
-    positioned.repartitionByRange("batch_no").sortWithinPartitions("batch_no", "id").write.parquet(snapshot)
-    newest = spark.read.parquet(snapshot).agg(F.max("batch_no")).first()[0]
-    if newest is None:
-        return changelog
-    end = newest + 1 if stop_after is None else min(newest + 1, first + stop_after)
-    state = {"next": first}
-
-    def each(_, batch_id):
-        if state["next"] < end:
-            _tail_batch(spark, snapshot, changelog, progress, state["next"])
-            state["next"] += 1
-
-    ticks = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1)
-             .option("startTimestamp", 0).option("advanceMillisPerBatch", 1).load())
-    clock = f"{snapshot}-clock"
-    q = ticks.writeStream.foreachBatch(each).option("checkpointLocation", clock).start()
+    # A batch is small, so the stream keeps its state in one partition per core, not in the session's usual number.
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
+    try:
+        query = names.writeStream.outputMode("update").foreachBatch(append).option(
+            "checkpointLocation", f"{out_dir}/checkpoint").start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
     try:
-        while state["next"] < end:
-            if not q.isActive:
-                raise q.exception() or RuntimeError("the tail stopped before it had read every row")
-            time.sleep(poll_seconds)
+        query.processAllAvailable()
     finally:
-        q.stop()
+        query.stop()
     return changelog
 
 

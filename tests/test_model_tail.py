@@ -1,34 +1,78 @@
 import datetime
 
+import duckdb
+import pytest
+
 from quarry.plans import models
+from quarry.sources.id_tail import tail_stream
+from quarry.streaming.late_commits import LATE_COMMIT_TAIL_SQL, deliver_due
 from quarry.streaming.model_tail import changelog_rows, latest_names, tail_model_table
+from tests.helpers import as_counter
+
+T0 = datetime.datetime(2026, 3, 1)
+SCHEMA = "id bigint, name string, creatTime timestamp, modifyTime timestamp"
+
+
+def _write(spark, path, first, end):
+    rows = [(i * 3, None if i % 7 == 0 else f"m-{i % 5}", T0 + datetime.timedelta(hours=i % 4 if i < 20 else 0), None)
+            for i in range(first, end)]
+    # Ids lie across files and in no order within them.
+    spark.createDataFrame(rows[::-1], SCHEMA).repartition(3).write.mode("append").parquet(path)
+
+
+def _batches(stream, checkpoint, fail_at=None):
+    seen = {}
+
+    def keep(df, n):
+        if n == fail_at:
+            raise RuntimeError("made up for the test")
+        seen[n] = sorted(r.id for r in df.select("id").collect())
+
+    query = stream.writeStream.foreachBatch(keep).option("checkpointLocation", checkpoint).start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return seen
+
+
+def test_tail_source_caps_batches_and_resumes(spark, tmp_dir):
+    path = f"{tmp_dir}/rows"
+    _write(spark, path, 0, 25)
+    stream = tail_stream(spark, path, ["id", "name"], maxRows=10)
+    assert _batches(stream, f"{tmp_dir}/a") == {
+        0: list(range(0, 30, 3)), 1: list(range(30, 60, 3)), 2: list(range(60, 75, 3))}
+    _write(spark, path, 25, 37)
+    assert _batches(stream, f"{tmp_dir}/a") == {3: list(range(75, 105, 3)), 4: [105, 108]}
+    with pytest.raises(Exception, match="made up"):
+        _batches(stream, f"{tmp_dir}/b", fail_at=1)
+    again = _batches(stream, f"{tmp_dir}/b")
+    assert again[1] == list(range(30, 60, 3)) and sorted(again) == [1, 2, 3]
+    later = tail_stream(spark, path, ["name", "id"], maxRows=10, startAfter=100)
+    assert _batches(later, f"{tmp_dir}/c") == {0: [102, 105, 108]}
+
+
+def test_tail_of_a_growing_table_matches_batch_form(spark, tmp_dir):
+    path, out = f"{tmp_dir}/rows", f"{tmp_dir}/tail"
+    spark.createDataFrame([], SCHEMA).write.parquet(path)
+    # A stream that starts on an empty table spends its first batch on it.
+    assert latest_names(spark, tail_model_table(spark, path, out, max_rows=4)).count() == 0
+    for first, end, batches in ((1, 11, 3), (11, 26, 7)):
+        _write(spark, path, first, end)
+        changelog = tail_model_table(spark, path, out, max_rows=4)
+        got = {r.creatTime: r.names for r in latest_names(spark, changelog).collect()}
+        assert got == {r.creatTime: r.names for r in models.names_text_by_time(spark.read.parquet(path)).collect()}
+        assert {r.batch_no for r in changelog_rows(spark, changelog).where("batch_no > 0").collect()} == set(range(1, batches + 1))
 
 
-def test_tail_resumes_and_matches_batch_form(spark, tmp_dir):
-    t0 = datetime.datetime(2026, 3, 1)
-    rows = [(i * 3, None if i % 7 == 0 else f"m-{i % 5}", t0 + datetime.timedelta(hours=i % 4 if i < 20 else 0), None)
-            for i in range(1, 26)]
-    df = spark.createDataFrame(rows, "id bigint, name string, creatTime timestamp, modifyTime timestamp")
-    out = f"{tmp_dir}/tail"
-    tail_model_table(spark, df, out, max_rows=4, stop_after=2)
-    changelog = tail_model_table(spark, df, out, max_rows=4)
-    got = {r.creatTime: r.names for r in latest_names(spark, changelog).collect()}
-    want = {r.creatTime: r.names for r in models.names_text_by_time(df).collect()}
-    assert got == want
-    batches = sorted({r.batch_no for r in changelog_rows(spark, changelog).collect()})
-    assert batches == list(range(7))
-
-
-def _model_rows(spark, n):
-    t0 = datetime.datetime(2026, 3, 1)
-    return spark.createDataFrame([(i, f"m-{i}", t0, None) for i in range(n)],
-                                 "id bigint, name string, creatTime timestamp, modifyTime timestamp")
-
-
-def test_tail_of_small_and_growing_tables(spark, tmp_dir):
-    for n in (0, 60, 100):
-        out = f"{tmp_dir}/tail-{n}"
-        for size in (n, n + 50):
-            got = latest_names(spark, tail_model_table(spark, _model_rows(spark, size), out)).collect()
-            want = models.names_text_by_time(_model_rows(spark, size)).collect()
-            assert sorted(r.names for r in got) == sorted(r.names for r in want)
+def test_late_commits_are_delivered_once_over_restarts(spark, data_dir, tmp_dir):
+    source = f"{data_dir}/sf0.001/commit_rows.parquet"
+    rows = spark.read.parquet(source)
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    con.execute(f"CREATE VIEW commit_rows AS SELECT * FROM read_parquet('{source}')")
+    want = as_counter(con.execute(LATE_COMMIT_TAIL_SQL).fetchall())
+    assert any(row[-1] for row in want)
+    for until in ("2026-03-05 00:00:00", "2026-03-05 00:10:00", "2026-03-20 10:00:00", None, None):
+        deliver_due(rows, tmp_dir, until)
+    assert as_counter(spark.read.parquet(f"{tmp_dir}/rows").drop("run").collect()) == want
