@@ -73,6 +73,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(place)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """All paths that match a glob pattern."""
+    files, place = _file_system(spark, pattern)
+    return [str(found.getPath()) for found in files.globStatus(place) or []]
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     files, place = _file_system(spark, path)
     return files.getFileStatus(place).isDirectory()

@@ -3,6 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 from quarry.streaming import bills as S
+from quarry.streaming.consumed import consumed_before, kafka_starting_offsets, record_batch
 from quarry.streaming.ledger import offset_ledger, partition_lag, resume_from_positions
 from tests.helpers import MESSAGE_SCHEMA, bill_line, message
 
@@ -37,6 +38,57 @@ def test_grouping_job_survives_restart_and_replay(spark, tmp_dir):
     assert spark.read.parquet(f"{out}/groups").count() == before
 
 
+def test_grouping_job_goes_on_without_its_checkpoint(spark, tmp_dir):
+    src, out = f"{tmp_dir}/in", f"{tmp_dir}/out"
+    _write_file(spark, src, "f1", _batch([1, 3, 9_999]))
+    _write_file(spark, src, "f2", _batch([10_000, 10_001, 4]))
+
+    def run(checkpoint):
+        S.run_grouping_job(S.message_stream(spark, src, max_files_per_trigger=1), out, f"{out}/{checkpoint}")
+        rows = spark.read.parquet(f"{out}/groups").collect()
+        return sorted(int(c[2:]) for r in rows for c in r.counterparties)
+
+    assert run("a") == [1, 3, 4, 9_999, 10_000, 10_001]
+    _write_file(spark, src, "f3", _batch([0, 2, 3, 10_002]))
+    # A checkpoint of another name stands for one that was lost: everything is read again.
+    assert run("b") == [0, 1, 2, 3, 4, 9_999, 10_000, 10_001, 10_002]
+    # An output whose batch was never recorded, as after a crash, is replaced.
+    spark.read.parquet(f"{out}/groups/batch_id=4").write.parquet(f"{out}/groups/batch_id=5")
+    _write_file(spark, src, "f4", _batch([7]))
+    assert run("c") == [0, 1, 2, 3, 4, 7, 9_999, 10_000, 10_001, 10_002]
+    held = consumed_before(spark, f"{out}/consumed", 100).orderBy("block").collect()
+    assert [(r.block, [tuple(x) for x in r.ranges]) for r in held] == [
+        (0, [(0, 4), (7, 7), (9_999, 9_999)]), (1, [(10_000, 10_002)])]
+
+
+def test_consumed_ranges_are_written_in_full_now_and_then(spark, tmp_dir):
+    record = f"{tmp_dir}/consumed"
+    for n in (0, 99, 100, 101):
+        record_batch(spark.createDataFrame(_batch([n * 200]), MESSAGE_SCHEMA), record, n)
+    assert {r.block for r in consumed_before(spark, record, 102).collect()} == {0, 1, 2}
+    assert {r.block for r in spark.read.parquet(f"{record}/batch_id=100").collect()} == {0, 1, 2}
+
+
+def test_queue_starts_at_stored_positions(spark):
+    positions = spark.createDataFrame([("a", 0, 5), ("a", 1, 7)], "topic string, partition int, next_offset bigint")
+    assert kafka_starting_offsets(positions) == '{"a": {"0": 5, "1": 7}}'
+
+
+def test_repeated_echo_batch_is_written_once(spark, tmp_dir):
+    from pyspark.sql import Row
+
+    for rows in ([Row(a=1)], [Row(a=1), Row(a=2)]):
+        writer = S.LineWriter(f"{tmp_dir}/echo")
+        assert writer.open(0, 0)
+        for row in rows:
+            writer.process(row)
+        writer.close(None)
+    writer = S.LineWriter(f"{tmp_dir}/echo")
+    writer.open(0, 1)
+    writer.close(RuntimeError("made up for the test"))
+    assert [r.a for r in spark.read.json(f"{tmp_dir}/echo").orderBy("a").collect()] == [1, 2]
+
+
 def test_resume_from_positions(spark):
     msgs = spark.createDataFrame(_batch([0, 1, 2, 3]) + _batch([0, 1], part=1), MESSAGE_SCHEMA)
     pos = spark.createDataFrame([("flow-bills", 0, 2), ("flow-bills", 7, 0)], "topic string, partition int, next_offset bigint")
