@@ -5,9 +5,10 @@ with that position blanked out, and words sharing ``(position, prefix,
 suffix)`` differ exactly there.  A block holds at most one word per letter, so
 the self-join emits only true neighbour pairs.
 
-Suffix arrays are built per document inside tasks with NumPy (prefix doubling
-on code points, then the longest common prefixes from the stored rank levels).
-A document is one row, so no shuffle is needed; every text is processed whole.
+Suffix arrays of documents up to ``LONG_TEXT`` characters are built inside tasks
+with NumPy (prefix doubling on code points, then the longest common prefixes from
+the stored rank levels), so they need no shuffle.  Longer documents are spread
+over many tasks by ``quarry.operators.suffixes``.  Every text is processed whole.
 """
 
 from __future__ import annotations
@@ -20,12 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.suffixes import long_suffix_arrays
 from quarry.session import cut_lineage as _cut
 
 # Functions of this module run inside Python tasks; ship them with the tasks by
 # value so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Characters up to which one task handles a document on its own.
+LONG_TEXT = 1 << 20
+
 
 def clean_words(words: DataFrame, col: str = "word") -> DataFrame:
     """Words trimmed of white space and lower-cased; nulls, empty strings and repeats dropped."""
@@ -158,9 +163,26 @@ def suffix_rows(text: str) -> tuple[np.ndarray, np.ndarray]:
     return sa, _lcp(sa, levels)
 
 
-def suffix_arrays(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _long_texts(docs: DataFrame, id_col: str, text_col: str, long_text: int) -> DataFrame | None:
+    """``(text_no, doc_id, text)`` of the texts over ``long_text`` characters, or None if there are none."""
+    found = docs.where(F.char_length(text_col) > long_text)
+    if found.isEmpty():
+        return None
+    return _cut(found.select(F.monotonically_increasing_id().alias("text_no"), F.col(id_col).cast("bigint").alias("doc_id"),
+                             F.col(text_col).alias("text")))
+
+
+def suffix_arrays(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", long_text: int = LONG_TEXT) -> DataFrame:
     """``(doc_id, rank, pos, lcp)`` for every suffix of every non-empty text."""
+    rows = _suffix_arrays_in_tasks(docs.where(F.char_length(text_col) <= long_text), id_col, text_col)
+    long = _long_texts(docs, id_col, text_col, long_text)
+    if long is None:
+        return rows
+    numbered = long_suffix_arrays(long).join(long.select("text_no", "doc_id"), "text_no")
+    return rows.unionByName(numbered.select("doc_id", "rank", "pos", "lcp"))
+
 
+def _suffix_arrays_in_tasks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     def build(batches):
         import pyarrow as pa
 
@@ -180,9 +202,23 @@ def suffix_arrays(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return docs.select(F.col(id_col).cast("bigint"), F.col(text_col)).mapInArrow(build, schema)
 
 
-def longest_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _long_repeats(long: DataFrame) -> DataFrame:
+    """The longest repeat of each long text, from the first suffix that shares most with the one before it."""
+    best = long_suffix_arrays(long).groupBy("text_no").agg(F.max(F.struct("lcp", -F.col("rank"), "pos")).alias("best"))
+    found = long.join(best, "text_no").select(
+        "doc_id", "text", F.col("best.lcp").alias("length"), F.expr("substring(text, int(best.pos) + 1, int(best.lcp))").alias("passage"))
+    return found.select("doc_id", "length", "passage", F.when(
+        F.col("length") > 0, F.expr("instr(text, passage) - 1").cast("bigint")).alias("first_pos"))
+
+
+def longest_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", long_text: int = LONG_TEXT) -> DataFrame:
     """``(doc_id, length, passage, first_pos)``: the longest substring occurring twice (smallest on ties)."""
+    rows = _longest_repeats_in_tasks(docs.where(F.char_length(text_col) <= long_text), id_col, text_col)
+    long = _long_texts(docs, id_col, text_col, long_text)
+    return rows if long is None else rows.unionByName(_long_repeats(long))
+
 
+def _longest_repeats_in_tasks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     def build(batches):
         import pandas as pd
 

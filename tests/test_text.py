@@ -63,3 +63,13 @@ def test_longest_repeat(spark):
     assert got[1] == (3, "ana", 1)
     assert got[2] == (0, "", None)
     assert got[3] == (5, "abcab", 0)
+
+
+def test_long_documents_over_many_tasks_give_the_same_rows(spark):
+    rnd = random.Random(4)
+    texts = ["banana", "a" * 300, "ab" * 90 + "b", "x", "", None, "short",
+             "".join(rnd.choice("ab😀é") for _ in range(400)), "a line that is repeated. " * 9 + "the end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for operator in (X.suffix_arrays, X.longest_repeats):
+        want = sorted(map(tuple, operator(docs).collect()))
+        assert sorted(map(tuple, operator(docs, long_text=5).collect())) == want
