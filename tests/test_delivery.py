@@ -24,6 +24,15 @@ def test_failed_delivery_leaves_nothing(spark, tmp_dir):
     assert [f.path for f in service.files.get_file_info(P.fs.FileSelector(tmp_dir, recursive=True)) if f.is_file] == []
 
 
+def test_batch_after_a_withdrawal_is_refused(tmp_dir):
+    service = P.FolderPointService(tmp_dir)
+    service.accept("d", "0-1", 0, ["{}"])
+    service.withdraw("d")
+    with pytest.raises(RuntimeError, match="withdrawn"):
+        service.accept("d", "0-2", 0, ["{}"])
+    assert [f.path for f in service.files.get_file_info(P.fs.FileSelector(tmp_dir, recursive=True)) if f.is_file] == []
+
+
 def test_batch_sent_again_is_held_once(spark, tmp_dir):
     service = P.FolderPointService(tmp_dir)
     for attempt in ("0-1", "0-2"):  # the first attempt is lost after its batch arrived
