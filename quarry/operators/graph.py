@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     neighbour-minimum aggregate and one join; a hub's neighbourhood is
     aggregated with map-side partial minima.
     """
-    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+    pairs = _cut(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).distinct())
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
     e = pairs.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
@@ -137,6 +137,36 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
                       F.when(~u, F.col("hop")).cast("bigint").alias("next_hop"))
 
 
+def routes_to(edges: DataFrame, targets: DataFrame) -> DataFrame:
+    """Cheapest walks ``(target, node, dist, unbounded, route)`` from every node that reaches one of ``targets.target``.
+
+    Distances spread backwards from the targets, and each round extends only the
+    walks that the last one improved, so the work grows with the targets and not
+    with all pairs of nodes.  A walk that gets cheaper by meeting a node again has
+    gone round a negative cycle: the node is unbounded for that target, and so is
+    every node that reaches it.  Such rows have no ``dist`` and ``route``.
+    """
+    e = _cut(edges.groupBy("src", "dst").agg(F.min("weight").alias("w")))
+    known = _cut(targets.select(
+        "target", F.col("target").alias("node"), F.lit(0).cast("bigint").alias("dist"), F.lit(False).alias("unbounded"),
+        F.array("target").alias("route")).distinct())
+    changed = known
+    while not changed.isEmpty():
+        longer = changed.join(e, F.col("node") == F.col("dst")).select(
+            "target", F.col("src").alias("node"), (F.col("dist") + F.col("w")).alias("new_dist"),
+            F.col("unbounded").alias("new_unbounded"), "route", F.array_contains("route", F.col("src")).alias("again"))
+        before = known.select("target", "node", "dist", "unbounded")
+        better = longer.join(before, ["target", "node"], "left").where(
+            F.col("unbounded").isNull() | ~F.col("unbounded") & (F.col("new_unbounded") | (F.col("new_dist") < F.col("dist"))))
+        endless = F.col("new_unbounded") | F.col("again")
+        best = F.min(F.struct((~endless).alias("bounded"), F.when(~endless, F.col("new_dist")).alias("dist"), F.when(
+            ~endless, F.concat(F.array("node"), "route")).alias("route"))).alias("b")
+        changed = _cut(better.groupBy("target", "node").agg(best).select(
+            "target", "node", "b.dist", (~F.col("b.bounded")).alias("unbounded"), "b.route"))
+        known = _cut(known.join(changed, ["target", "node"], "left_anti").unionByName(changed))
+    return known
+
+
 def _relax(e: DataFrame, nodes: DataFrame) -> DataFrame:
     """Shortest distances over a graph without negative cycles, and the second node of a shortest path.
 

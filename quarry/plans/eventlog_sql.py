@@ -77,3 +77,11 @@ SELECT epoch_ms(p // 3600000 * 3600000) AS hour, max(n) AS peak_jobs, CAST(sum(q
        CAST(sum((q - p) * n) AS BIGINT) AS job_ms
 FROM loads GROUP BY 1
 """
+
+RUN_STATES_SQL = EVENTS_CTE + """
+SELECT r.log_path, r.app_id, r.app_name, r.log_path IN (SELECT log_path FROM ends) AS ended, count(j.log_path) AS n_jobs,
+       count(*) FILTER (WHERE j.result = 'JobFailed') AS n_failed,
+       count(j.log_path) FILTER (WHERE j.result IS NULL) AS n_open,
+       first(j.message ORDER BY j.job_id DESC) FILTER (WHERE j.result = 'JobFailed') AS last_failure
+FROM runs r LEFT JOIN jobs j USING (log_path) GROUP BY ALL
+"""

@@ -99,3 +99,24 @@ def test_long_routes(spark):
     got = G.shortest_paths(edges)
     assert got.where(f"src = 0 and dst = {n}").first().dist == n
     assert got.count() == (n + 1) * (n + 2) // 2
+
+
+def test_routes_to_targets_agree_with_all_pairs(spark):
+    rnd = random.Random(11)
+    # Node groups apart, some with negative cycles; 90 leads into one but is not on it, and 91 is only reached from it.
+    edges = [(a + 10 * g, b + 10 * g, rnd.randint(-1 if g < 3 else 0, 6)) for g in range(6) for a in range(7) for b in range(7)
+             if rnd.random() < 0.3]
+    edges += [(90, 0, 1), (3, 91, 1), (5, 5, -1), (60, 61, 0), (61, 60, 0), (60, 62, 3), (70, 71, 2), (70, 71, 5)]
+    table = spark.createDataFrame(edges, "src bigint, dst bigint, weight bigint")
+    targets = [0, 1, 12, 31, 42, 62, 71, 91]
+    every = {(r.src, r.dst): (r.dist, r.unbounded) for r in G.shortest_paths(table).collect() if r.dst in targets}
+    got = G.routes_to(table, spark.createDataFrame([(t,) for t in targets], "target bigint")).collect()
+    assert {(r.node, r.target): (r.dist, r.unbounded) for r in got} == every
+    weight = {}
+    for a, b, w in edges:
+        weight[a, b] = min(w, weight.get((a, b), w))
+    for r in got:
+        assert r.unbounded == (r.route is None)
+        if r.route:
+            assert r.route[0] == r.node and r.route[-1] == r.target and len(set(r.route)) == len(r.route)
+            assert sum(weight[x] for x in zip(r.route, r.route[1:])) == r.dist
