@@ -33,6 +33,8 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]
 WORD_END = "</w>"
 # Words remembered by a task before it starts afresh; bounds its memory.
 REMEMBERED = 250_000
+# Bytes of texts encoded at once.
+PIECE_BYTES = 1 << 22
 
 
 def byte_symbols() -> list[str]:
@@ -42,6 +44,13 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
+def _held(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which values occur in a sorted array."""
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+
+
 class Encoder:
     """Encodes and decodes texts with one vocabulary, remembering the words it has met."""
 
@@ -119,11 +128,11 @@ class Encoder:
         owner = np.repeat(np.arange(len(guesses)), sizes)
         inner = owner[1:] == owner[:-1]
         pairs, of = (flat[:-1] * self.size + flat[1:])[inner], owner[1:][inner]
-        new = np.setdiff1d(np.setdiff1d(pairs, self.good), self.bad)
+        new = np.unique(pairs[~(_held(pairs, self.good) | _held(pairs, self.bad))])
         if len(new):
             self._judge(new)
         wrong = sizes == 0
-        wrong[of[np.isin(pairs, self.bad)]] = True
+        wrong[of[_held(pairs, self.bad)]] = True
         for i in np.flatnonzero(wrong).tolist():
             m = mapped[i]
             merged = self.merge([*m[:-1], m[-1] + WORD_END])
@@ -189,7 +198,7 @@ def with_tokens(docs: DataFrame, folder: str | None = None, text: str = "text",
             kept["encoder"] = Encoder(kept.pop("definition"))
         encoder = kept["encoder"]
         for batch in batches:
-            for lo, hi, _, _ in pieces(batch.column(len(keep))):
+            for lo, hi, _, _ in pieces(batch.column(len(keep)), PIECE_BYTES):
                 part = batch.slice(lo, hi - lo)
                 counts, first, second = [], [], []
                 for ids, decoded in encoder.encode([t or "" for t in part.column(len(keep)).to_pylist()]):
