@@ -89,6 +89,39 @@ def test_near_lines_go(spark):
     assert out == {1: a, 2: "short", 3: "", 4: "", 5: "", 6: "new\n", 7: "", 8: "", 9: rows[8][1]}
 
 
+def test_a_line_near_only_to_removed_lines_stays(spark):
+    a = "a line that was made up for this test, number one"
+    rows = [(1, a), (2, a.replace("made", "xxxx")), (3, a.replace("made", "xxxx").replace("test", "yyyy")), (4, a.replace("test", "yyyy"))]
+    table = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as gone", "2 as once", "3 as stay")
+    out = line_dedup.without_repeated_lines(table).orderBy("doc_id").collect()
+    assert [r.text for r in out] == [a, "", rows[2][1], ""] and {(r.gone, r.once, r.stay) for r in out} == {(1, 2, 3)}
+
+
+def test_near_lines_equal_brute_force(spark):
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            row, before = [i], row
+            for j, y in enumerate(b, 1):
+                row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
+        return row[-1]
+
+    rng = np.random.default_rng(9)
+    lines = []
+    for i in range(90):
+        text = list(_prose(i % 9, 9)[:40 + i % 4])
+        for _ in range(i % 7):
+            at = int(rng.integers(0, len(text)))
+            text[at:at + int(rng.integers(0, 2))] = rng.choice(list("xyz"), int(rng.integers(0, 2))).tolist()
+        lines.append("".join(text))
+    stay = []
+    for line in lines:
+        if not any(line == s or min(len(line), len(s)) >= line_dedup.MIN_CHARS and distance(line, s) <= 5 for s in stay):
+            stay.append(line)
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert [r.text for r in line_dedup.without_repeated_lines(table).where("n_removed = 0").orderBy("doc_id").collect()] == stay
+
+
 def test_short_lines_go_when_they_repeat(spark):
     rows = [(1, "Made up.\n\nOne."), (2, "Made up.\n\n \nMade up!\nTwo."), (3, "Two.\nThree.\n\nThree.")]
     out = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.without_repeated_lines(
