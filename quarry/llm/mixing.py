@@ -3,10 +3,10 @@
 Every source is a queue of its documents in shuffled order, and its clock runs
 at its target: a document finishes at the words of its source up to its end,
 divided by the source's target.  Sorted by finish time over all sources, any
-beginning of the stream holds the sources in the wanted proportions.  By time
-``t`` the queues together have given ``t`` times the total budget, so the
-stream is truncated at time 1; a document in service there is cut at that word.
-A source whose target exceeds its size is read again from its start.
+beginning of the stream holds the sources in the wanted proportions.  The
+stream is sorted over ranges and truncated where its words reach the total
+budget.  Long documents are served in packets, so one of them cannot hold up
+its queue, and a source is read again from its start, up to ``max_passes`` times.
 
 A null source is a source of its own and comes last.  Texts without words take
 no words.  Equal rows are separate documents.  The order depends only on
@@ -26,6 +26,8 @@ BUDGET_SHARE = 1.5
 MAX_PASSES = 2
 # Each source is cut into so many slices of its shuffled order, which are summed in parallel.
 SLICES = 1024
+# A packet is at most this part of its source, which bounds how far a source can end from its target.
+PACKETS = 1 << 16
 
 
 def word_count(text: Column) -> Column:
@@ -58,35 +60,74 @@ def source_targets(sizes: DataFrame, budget_share: float = BUDGET_SHARE, max_pas
     return level.select("source", "source_size", target.alias("target"))
 
 
-def mix(docs: DataFrame, seed: int = 0, text: str = "text", **shares) -> DataFrame:
+def packets(max_passes: int) -> Column:
+    """All packets of a queued document: its place ``at`` in the stream, finish time first, and its ``words``."""
+    most = F.greatest(F.lit(1), F.ceil(F.col("source_size") / PACKETS)).cast("long")
+    n = F.greatest(F.lit(1), F.ceil(F.col("size") / most)).cast("long")
+
+    def packet(k: Column) -> Column:
+        begin = k % n * most
+        words = F.least(most, F.col("size") - begin)
+        served = F.floor(k / n) * F.col("source_size") + F.col("start") + begin + words
+        finish = served / F.greatest("target", F.lit(1.0))
+        return F.struct(F.struct(finish.alias("finish"), "order", "row", k.alias("k")).alias("at"), words.alias("words"))
+
+    return F.transform(F.sequence(F.lit(0).cast("long"), n * max_passes - 1), packet)
+
+
+def truncation(stream: DataFrame, budget: int) -> tuple[Column, int] | None:
+    """Where the sorted stream reaches the budget: the place of that packet and its words beyond the budget.
+
+    Only the sums of the sorted ranges reach the driver, and only the range that holds the cut is summed packet by
+    packet.  None if the whole stream stays below the budget.
+    """
+    place = ["finish", "order", "row", "k"]
+    ranges = cut_lineage(stream.select("at.*", "words").repartitionByRange(*place).withColumn("range", F.spark_partition_id()))
+    for r in ranges.groupBy("range").agg(F.sum("words").alias("words")).orderBy("range").collect():
+        if r["words"] >= budget:
+            total = F.sum("words").over(Window.partitionBy("range").orderBy(*place))
+            last = ranges.where(F.col("range") == r["range"]).withColumn("total", total).where(
+                F.col("total") >= budget).orderBy(*place).first()
+            return F.struct(*[F.lit(last[c]).cast(ranges.schema[c].dataType).alias(c) for c in place]), last["total"] - budget
+        budget -= r["words"]
+    return None
+
+
+def mix(docs: DataFrame, seed: int = 0, text: str = "text", max_passes: int = MAX_PASSES, **shares) -> DataFrame:
     """``(doc_id, source, size, source_size, target, finish, taken)``, sorted by first finish time.
 
     ``taken`` is the number of words the mix takes from the document, repeats counted.
     """
     order = F.xxhash64(F.lit(seed), "doc_id")
-    sized = cut_lineage(docs.select("doc_id", "source", word_count(F.col(text)).alias("size"))
-                        .withColumn("order", order).withColumn("slice", F.pmod(F.shiftright("order", 40), F.lit(SLICES))))
+    sized = cut_lineage(docs.select("doc_id", "source", word_count(F.col(text)).alias("size")).withColumns({
+        "order": order, "slice": F.pmod(F.shiftright(order, 40), F.lit(SLICES)), "row": F.monotonically_increasing_id()}))
     slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = slices.withColumn("slice_start", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)))
     sources = slices.groupBy("source").agg(F.sum("slice_size").alias("source_size"))
-    targets = source_targets(sources, **shares).withColumnRenamed("source", "of")
+    targets = cut_lineage(source_targets(sources, max_passes=max_passes, **shares).withColumnRenamed("source", "of"))
     starts = starts.join(targets, F.col("source").eqNullSafe(F.col("of"))).select(
         F.col("source").alias("of"), F.col("slice").alias("part"), "slice_start", "source_size", "target")
-    within = Window.partitionBy("source", "slice").orderBy("order", "doc_id", "size").rowsBetween(
+    within = Window.partitionBy("source", "slice").orderBy("order", "doc_id", "size", "row").rowsBetween(
         Window.unboundedPreceding, 0)
-    queued = sized.withColumn("end", F.sum("size").over(within)).join(
-        starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("part")))
-    end = F.col("slice_start") + F.col("end")
-    # In pass p the document holds the words from p * source_size + end - size on; those before the target are taken.
-    passes = F.ceil(F.col("target") / F.greatest("source_size", F.lit(1))).cast("int")
-    served = F.round("target").cast("long") - (end - F.col("size"))
-    taken = F.aggregate(
-        F.sequence(F.lit(0), F.greatest(passes, F.lit(1))), F.lit(0).cast("long"),
-        lambda total, p: total + F.greatest(F.lit(0), F.least(F.col("size"), served - p * F.col("source_size"))))
-    return queued.select("doc_id", "source", "size", "source_size", "target",
-                         (end / F.greatest("target", F.lit(1.0))).alias("finish"), taken.alias("taken")
-                         ).orderBy("finish", "order")
+    queued = cut_lineage(sized.withColumn("end", F.sum("size").over(within)).join(
+        starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("part"))).select(
+        "doc_id", "source", "size", "source_size", "target", "order", "row",
+        (F.col("slice_start") + F.col("end") - F.col("size")).alias("start")))
+    budget = round(targets.agg(F.sum("target")).first()[0] or 0)
+    cut = truncation(queued.select(F.explode(packets(max_passes)).alias("packet")).select("packet.*"), budget)
+
+    def within_budget(total: Column, packet: Column) -> Column:
+        if cut is None:
+            return total + packet["words"]
+        place, beyond = cut
+        return total + F.when(packet["at"] < place, packet["words"]).when(
+            packet["at"] == place, packet["words"] - beyond).otherwise(0)
+
+    taken = F.aggregate(packets(max_passes), F.lit(0).cast("long"), within_budget)
+    first = (F.col("start") + F.col("size")) / F.greatest("target", F.lit(1.0))
+    return queued.select("doc_id", "source", "size", "source_size", "target", first.alias("finish"), taken.alias("taken"),
+                         "order").orderBy("finish", "order").drop("order")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
