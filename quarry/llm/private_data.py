@@ -2,14 +2,16 @@
 
 Patterns find e-mail addresses, telephone, card, account and social-security
 numbers, network addresses, long hexadecimal or prefixed secrets, and names
-after a form of address.  Each distinct entity of the corpus gets one surrogate
+after a form of address.  A name known from one place of a document is replaced
+wherever that document uses it.  Each distinct entity of the corpus gets one surrogate
 from a keyed digest, so the same entity reads the same in every document.  A
 surrogate keeps what the original shows: digits stay digits, letters stay
 letters of their script and case, punctuation stays in place, network addresses
 stay valid, and a name keeps its form of address and an ending of its gender.
 
 Two entities that drew the same surrogate, or an entity that drew another's
-original, draw again until all differ.
+original, draw again until all differ; later draws may be longer, so that even
+short addresses never run out of surrogates.
 
 Null and empty texts pass through; rows without a ``doc_id`` are replaced too.
 Input columns pass through; one named ``n_entities`` is replaced.
@@ -17,6 +19,9 @@ Input columns pass through; one named ``n_entities`` is replaced.
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,18 +30,23 @@ from quarry.sources.tables import load
 
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|г-жа"
 MALE = "Mr|Herr|Monsieur|Señor|Sr|г-н"
+EITHER = "Dr|Prof"
 WORD = r"\p{Lu}\p{L}+"
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "secret": r"\b[0-9a-fA-F]{32,}\b|\b(?:AKIA|ghp_|sk-)[A-Za-z0-9]{16,}\b",
-    "network": r"\b(?:\d{1,3}\.){3}\d{1,3}\b",
+    "network": r"\b(?:\d{1,3}\.){3}\d{1,3}\b|(?<![\w:])(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}(?![\w:])"
+               r"|(?<![\w:])(?=[a-fA-F:]*\d)(?:[0-9a-fA-F]{1,4}:){1,6}(?::[0-9a-fA-F]{1,4}){1,6}(?![\w:])",
     "account": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "number": r"\b\d{13,19}\b|\b\d{4}(?:[ -]\d{4}){3}\b|\b\d{3}-\d{2}-\d{4}\b"
+    "number": r"\b\d{13,19}\b|\b\d{4}(?:[ -]\d{4}){3}\b|\b\d{4}[ -]\d{6}[ -]\d{5}\b|\b\d{3}-\d{2}-\d{4}\b"
               r"|(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}\b"
-              r"|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}\b|\b\d{3}[.-]\d{3}[.-]\d{4}\b",
-    "name": rf"\b(?:{FEMALE}|{MALE})\.? {WORD}(?: {WORD})?",
+              r"|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}\b|\b\d{3}[ .-]\d{3}[ .-]\d{4}\b",
+    "name": rf"\b(?:{FEMALE}|{MALE}|{EITHER})\.? {WORD}(?: {WORD})?",
 }
 ANY = "|".join(PATTERNS.values())
+NAME_WORD = rf"(?<!\p{{L}}){WORD}"
+# From this attempt on a surrogate may be longer than its original.
+ROOMY = 4
 ALPHABETS = {
     r"[a-z]": "abcdefghijklmnopqrstuvwxyz",
     r"\p{IsCyrillic}": "абвгдежзийклмнопрстуфхцчшщыэюя",
@@ -48,8 +58,15 @@ SYLLABLES = {
 }
 
 
-def matches(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
+def matches(text: Column, pattern: str = ANY) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+
+
+def replace_matches(text: Column, pattern: str, new: Callable[[Column], Column], rest: Callable[[Column], Column]) -> Column:
+    """``text`` with every match of ``pattern`` turned into ``new`` of it, and what lies between into ``rest`` of it."""
+    return F.array_join(F.zip_with(
+        F.split(text, pattern), F.transform(matches(text, pattern), new),
+        lambda between, made: F.concat(rest(between), F.coalesce(made, F.lit("")))), "")
 
 
 def kind_of(entity: Column) -> Column:
@@ -89,8 +106,12 @@ def surrogate(kind: Column, canonical: Column, attempt: Column, key: str) -> Col
         out = F.when((kind == "secret") & c.rlike("[a-f]"), _one_of("abcdef", n)).otherwise(out)
         return F.when(c.rlike(r"\p{N}"), _one_of("0123456789", n)).otherwise(out)
 
-    filled = F.array_join(F.transform(F.sequence(F.lit(1), F.length(canonical)), letter), "")
-    octets = F.transform(F.split(canonical, r"\."), lambda part, i: F.when(
+    roomy = attempt >= ROOMY
+    longer = F.when(roomy & (kind == "email"), attempt).otherwise(0)
+    filled = F.array_join(F.transform(F.sequence(F.lit(1), F.length(canonical) + longer), letter), "")
+    groups = F.transform(F.split(canonical, ":"), lambda part, i: F.when(part == "", part).otherwise(
+        F.substring(seed, F.pmod(i, F.lit(31)) * 4 + 1, F.when(roomy, 4).otherwise(F.length(part)))))
+    octets = F.transform(F.split(canonical, r"\."), lambda part, i: F.when(roomy, _drawn(seed, i) % 256).when(
         F.length(part) == 3, 100 + _drawn(seed, i) % 156).when(
         F.length(part) == 2, 10 + _drawn(seed, i) % 90).otherwise(_drawn(seed, i) % 10).cast("string"))
 
@@ -99,7 +120,8 @@ def surrogate(kind: Column, canonical: Column, attempt: Column, key: str) -> Col
 
     def name(word: Column, i: Column) -> Column:
         own = digest(F.when(i == F.size(words) - 1, F.lit("family")).otherwise(F.lit("given")), word)
-        plain, other = (F.concat(*[_one_of(SYLLABLES[s], _drawn(own, F.lit(k))) for k in range(4)])
+        plain, other = (F.concat(*[_one_of(SYLLABLES[s], _drawn(own, F.lit(k))) for k in range(4)], F.when(
+            roomy, F.concat(*[_one_of(SYLLABLES[s], _drawn(own, F.lit(k))) for k in (4, 5)])).otherwise(""))
                         for s in ("latin", "cyrillic"))
         given = i < F.size(words) - 1
         plain = F.concat(plain, F.when(given & female, F.lit("na")).when(given, F.lit("n")).otherwise(F.lit("s")))
@@ -107,7 +129,8 @@ def surrogate(kind: Column, canonical: Column, attempt: Column, key: str) -> Col
         return F.when(i == 0, word).otherwise(F.initcap(F.when(word.rlike(r"\p{IsCyrillic}"), other).otherwise(plain)))
 
     return F.when(kind == "name", F.array_join(F.transform(words, name), " ")).when(
-        kind == "network", F.array_join(octets, ".")).otherwise(filled)
+        kind == "network", F.when(canonical.contains(":"), F.array_join(groups, ":")).otherwise(F.array_join(octets, "."))
+    ).otherwise(filled)
 
 
 def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -141,37 +164,59 @@ def spelled(kind: Column, entity: Column, made: Column) -> Column:
         return F.when(~c.rlike(r"[\p{L}\p{N}]"), c).when(c != F.lower(c), F.upper(new)).otherwise(new)
 
     title = F.regexp_extract(entity, r"^\S+ ", 0)
+    letters = F.length(F.regexp_replace(entity, r"[^\p{L}\p{N}]", ""))
+    beyond = F.substring(made, letters + 1, F.length(made))
     return F.when(kind == "network", made).when(
         kind == "name", F.concat(title, F.regexp_replace(made, r"^\S+ ", ""))).otherwise(
-        F.array_join(F.transform(F.sequence(F.lit(1), F.length(entity)), place), ""))
+        F.concat(beyond, F.array_join(F.transform(F.sequence(F.lit(1), F.length(entity)), place), "")))
 
 
 def with_surrogates(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """``docs`` with entities in ``text`` replaced, and their number as ``n_entities``."""
-    found = docs.select(F.explode(F.array_distinct(matches(F.col(text)))).alias("entity"), "doc_id").withColumn(
+    """``docs`` with entities in ``text`` replaced, and their number as ``n_entities``.
+
+    Further mentions of a known name are replaced but not counted.  The key must not be empty, as anyone could then
+    compute the surrogate of a guessed original.
+    """
+    if not key:
+        raise ValueError("surrogates need a secret key")
+    t = F.col(text)
+    # Rows without an id are told apart by their text.
+    row = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), t))
+    found = docs.select(F.explode(F.array_distinct(matches(t))).alias("entity"), row.alias("_doc")).withColumn(
         "kind", kind_of(F.col("entity"))).withColumn("canonical", identity(F.col("kind"), F.col("entity")))
     found = cut_lineage(found)
     made = distinct_surrogates(found.select("kind", "canonical").distinct(), key)
     spellings = found.select("kind", "canonical", "entity").distinct().join(made, ["kind", "canonical"]).select(
-        "entity", spelled(F.col("kind"), F.col("entity"), F.col("surrogate")).alias("new"))
-    of_doc = found.select("doc_id", "entity").distinct().join(spellings, "entity").groupBy("doc_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("entity", "new"))).alias("_new")).withColumnRenamed("doc_id", "_doc")
-    t = F.col(text)
-    replaced = F.array_join(F.zip_with(
-        F.split(t, ANY), F.transform(matches(t), lambda m: F.element_at("_new", m)),
-        lambda plain, new: F.concat(plain, F.coalesce(new, F.lit("")))), "")
+        "kind", "entity", spelled(F.col("kind"), F.col("entity"), F.col("surrogate")).alias("new"))
+    placed = found.select("_doc", "entity").distinct().join(spellings, "entity")
+    # The words of a name, without the form of address, and what each becomes.
+    words = F.slice(F.arrays_zip(F.split("entity", " ").alias("word"), F.split("new", " ").alias("new")), 2, 2)
+    named = placed.where("kind = 'name'").select("_doc", F.inline(words)).groupBy("_doc", "word").agg(F.min("new").alias("new"))
+    every = placed.select("_doc", "entity", "new", F.lit(False).alias("word")).union(
+        named.select("_doc", "word", "new", F.lit(True)))
+    entry = F.struct("entity", "new")
+    of_doc = every.groupBy("_doc").agg(
+        F.map_from_entries(F.collect_list(F.when(~F.col("word"), entry))).alias("_new"),
+        F.map_from_entries(F.collect_list(F.when(F.col("word"), entry))).alias("_names"))
+
+    def known_names(between: Column) -> Column:
+        renamed = replace_matches(between, NAME_WORD, lambda w: F.coalesce(F.element_at("_names", w), w), lambda rest: rest)
+        return F.when(F.size("_names") > 0, renamed).otherwise(between)
+
     has = F.col("_new").isNotNull()
+    replaced = replace_matches(t, ANY, lambda m: F.element_at("_new", m), known_names)
     own = [F.when(has, replaced).otherwise(t).alias(c) if c == text else F.col(f"`{c}`")
            for c in docs.columns if c != "n_entities"]
-    return docs.join(of_doc, F.col("doc_id").eqNullSafe(F.col("_doc")), "left").select(
+    return docs.join(of_doc, row == F.col("_doc"), "left").select(
         *own, F.when(has, F.size(matches(t))).otherwise(0).alias("n_entities"))
 
 
 def document_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with personal data replaced.
 
-    The session setting ``spark.quarry.surrogate.key`` holds the secret key;
-    without it anyone can compute the surrogate of a guessed original.
+    The session setting ``spark.quarry.surrogate.key`` holds the secret key.
+    Without it each run draws a key of its own, so surrogates agree within the
+    run but not with those of other runs.
     """
-    key = spark.conf.get("spark.quarry.surrogate.key", "")
+    key = spark.conf.get("spark.quarry.surrogate.key", None) or secrets.token_hex(32)
     return with_surrogates(load(spark, tables_dir, "documents").select("doc_id", "text"), key)
