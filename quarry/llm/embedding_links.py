@@ -101,17 +101,28 @@ class MultiIndex:
         return (order[0][:, i] * n + order[1][:, j])[np.arange(len(x))[:, None], chosen]
 
 
-def link_group(ids: np.ndarray, x: np.ndarray, copies: np.ndarray, home: np.ndarray, cosine: float) -> pa.Table:
+def link_group(ids: np.ndarray, x: np.ndarray, copies: np.ndarray, home: np.ndarray, origin: np.ndarray,
+               visited: np.ndarray, cosine: float) -> pa.Table:
     """Links between the searching and the resident vectors of one cell block.
 
-    Each searching vector gets its number of partners, and every linked vector
-    the smallest id that links of this block reach.
+    ``origin`` is the cell each vector lives in, and ``visited`` has the cells
+    that each resident searches itself.  Each searching vector gets its number
+    of partners; a resident is told of a partner here only if it does not search
+    that partner's cell, so every link counts once for both.  Every linked
+    vector gets the smallest id that links of this block reach.
     """
     rows, residents = np.flatnonzero(~home), np.flatnonzero(home)
     root, counts = ids.copy(), np.zeros(len(ids), np.int64)
     linked = x[rows] @ x[residents].T >= cosine
     linked &= ids[rows][:, None] != ids[residents][None, :]
     counts[rows] = linked @ copies[residents]
+    cells, at = np.unique(origin[rows], return_inverse=True)
+    if len(cells) and len(residents):
+        place = np.minimum(np.searchsorted(cells, visited), len(cells) - 1)
+        who, which = np.nonzero(cells[place] == visited)
+        searched = np.zeros((len(cells), len(residents)), bool)
+        searched[place[who, which], who] = True
+        counts[residents] = copies[rows] @ (linked & ~searched[at])
     a, b = np.nonzero(linked)
     a, b = rows[a], residents[b]
     while len(a):
@@ -128,7 +139,10 @@ def link_group(ids: np.ndarray, x: np.ndarray, copies: np.ndarray, home: np.ndar
 def links_of_length(vectors: DataFrame, count: int, cosine: float, recall: float) -> DataFrame:
     """``(vec_id, links, root)`` from each compared block of ``count`` different vectors of one length."""
     spark = vectors.sparkSession
-    sample = vectors.select("first", "embedding").orderBy(F.xxhash64("first")).limit(SAMPLE).toArrow()
+    # The lowest hashes are drawn; a bound that a few more fall below keeps the rest out of the sort.
+    share = min(1.0, 1.2 * SAMPLE / count)
+    low = vectors.where(F.xxhash64("first") <= F.lit(int(share * 2 ** 64) - 2 ** 63 - 1))
+    sample = low.select("first", "embedding").orderBy(F.xxhash64("first")).limit(SAMPLE).toArrow()
     index = MultiIndex(unit_rows(sample["embedding"]), count, cosine, recall)
     books, visits, half = index.books, index.visits, index.half
     shipped = spark.sparkContext.broadcast((books, visits, half))
@@ -155,20 +169,24 @@ def links_of_length(vectors: DataFrame, count: int, cosine: float, recall: float
     searches = placed.select(F.explode("visits").alias("cell")).groupBy("cell").agg(
         F.ceil(F.count(F.lit(1)) / (SEARCHES * BLOCK)).cast("int").alias("wide"))
     cells = residents.join(searches, "cell")
-    searching = placed.select("first", "embedding", "copies", F.explode("visits").alias("cell"), F.lit(False).alias("home"))
-    resident = placed.select("first", "embedding", "copies", F.col("home").alias("cell"), F.lit(True).alias("home"))
+    vector = ["first", "embedding", "copies", F.col("home").alias("origin")]
+    searching = placed.select(*vector, F.lit(None).cast("array<long>").alias("visited"), F.explode("visits").alias("cell"),
+                              F.lit(False).alias("home"))
+    resident = placed.select(*vector, F.col("visits").alias("visited"), F.col("home").alias("cell"), F.lit(True).alias("home"))
     # A crowded cell sends its vectors to search the cells around it too, so searches are counted apart from residents.
     rows = searching.unionByName(resident).join(cells, "cell")
     own_block = F.pmod(F.xxhash64("first"), F.when(F.col("home"), F.col("blocks")).otherwise(F.col("wide"))).cast("int")
     others = F.sequence(F.lit(0), F.when(F.col("home"), F.col("wide")).otherwise(F.col("blocks")) - 1)
     rows = rows.withColumn("own", own_block).withColumn("other", F.explode(others)).select(
-        "first", "embedding", "copies", "home", "cell",
+        "first", "embedding", "copies", "origin", "visited", "home", "cell",
         F.when(F.col("home"), F.col("own")).otherwise(F.col("other")).alias("resident_block"),
         F.when(F.col("home"), F.col("other")).otherwise(F.col("own")).alias("search_block"))
 
     def compare(group: pa.Table) -> pa.Table:
-        return link_group(group["first"].to_numpy(), unit_rows(group["embedding"]), group["copies"].to_numpy(),
-                          group["home"].to_numpy(), cosine)
+        home = group["home"].to_numpy()
+        visited = group["visited"].filter(group["home"]).combine_chunks().flatten().to_numpy()
+        return link_group(group["first"].to_numpy(), unit_rows(group["embedding"]), group["copies"].to_numpy(), home,
+                          group["origin"].to_numpy(), visited.reshape(max(1, int(home.sum())), -1), cosine)
 
     return cut_lineage(rows.groupBy("cell", "resident_block", "search_block").applyInArrow(
         compare, "vec_id long, links long, root long"))

@@ -72,6 +72,22 @@ def test_mix_meets_targets(docs):
         assert all(0 <= r.taken <= 2 * r.size for r in own)
 
 
+def test_mix_equals_a_plain_queue(spark):
+    # Invented texts of 0 to 39 words, and one that holds most words of its source.
+    sizes = [(i * 7) % 40 for i in range(60)] + [900]
+    table = spark.createDataFrame([(i, "w " * n, "abc"[i % 3]) for i, n in enumerate(sizes)], "doc_id long, text string, source string")
+    rows = mixing.mix(table).collect()
+    targets, stream = {r.source: r.target for r in rows}, []
+    for source, target in targets.items():
+        served = 0
+        for r in [r for r in rows if r.source == source] * 2:
+            for _ in range(r.size):
+                served += 1
+                stream.append((served / target, r.doc_id))
+    taken = [doc for _, doc in sorted(stream)[:round(1.5 * sum(sizes))]]
+    assert sum(abs(r.taken - taken.count(r.doc_id)) for r in rows) <= 2  # words of equal finish time may change places
+
+
 def test_rebalancing_moves_little():
     held = np.random.default_rng(0).integers(1, 100, (sharding.SLOTS, sharding.GRAINS))
     before = sharding.balance(held, 8)
@@ -154,6 +170,27 @@ def test_surrogates_hide_and_agree(spark):
     assert out[0].split(",")[0].split()[-1] == out[1].split()[1]
 
 
+def test_known_names_go_everywhere(spark):
+    # Invented people, numbers and addresses.
+    rows = [(1, "Mrs. Anna Lund came. Anna Lund left; Lund's coat stayed."), (2, "Dr. Ola Dahl, 555 010 0199, 2001:db8::17"),
+            (None, "Mr. Berg met Berg"), (None, "A Berg is a hill"), (3, "Anna is not named here")]
+    out = [r.text for r in private_data.with_surrogates(
+        spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()]
+    assert not any(w in " ".join(out[:3]) for w in ("Anna", "Lund", "Ola", "Dahl", "0199", "db8", "Berg"))
+    given, family = out[0].split()[1:3]
+    assert out[0] == f"Mrs. {given} {family} came. {given} {family} left; {family}'s coat stayed."
+    assert out[3:] == [rows[3][1], rows[4][1]]
+    with pytest.raises(ValueError):
+        private_data.with_surrogates(spark.createDataFrame(rows, "doc_id long, text string"), "")
+
+
+def test_short_addresses_never_run_out(spark):
+    rows = spark.range(10_000).selectExpr(
+        "id as doc_id", "concat_ws('.', id div 1000, id div 100 % 10, id div 10 % 10, id % 10) as text")
+    out = [r.text for r in private_data.with_surrogates(rows, "k").collect()]
+    assert len(set(out)) == 10_000 and not set(out) & {r.text for r in rows.collect()}
+
+
 def test_tokens_equal_the_library(docs):
     from tokenizers import Tokenizer
 
@@ -218,6 +255,17 @@ def test_vectors_equal_brute_force(spark):
     assert all(r.n_links <= w for r, w in zip(got, want)) and all(r.kept and r.n_links == 0 for r in got[200:])
 
 
+def test_links_count_for_both_vectors(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(3000, 16)).repeat(4, 0)
+    x += rng.normal(size=x.shape) * rng.uniform(0.05, 0.35, (len(x), 1))
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    want = np.concatenate([(part @ unit.T >= 0.9).sum(1) for part in np.array_split(unit, 12)]) - 1
+    table = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    got = np.array([r.n_links for r in embedding_links.near_vectors(table).orderBy("vec_id").collect()])
+    assert (got <= want).all() and got.sum() >= 0.97 * want.sum() and got.sum() % 2 == 0
+
+
 def test_vectors_of_every_length_link(spark):
     rows = [(i, [1.0, i / 100, 0.0, 0.0]) for i in range(6)] + [(i, [1.0, i / 100, 0.0]) for i in range(10, 13)]
     rows += [(20, [2.0]), (21, [3.0]), (22, [-1.0]), (30, [1.0, 0.0])]
