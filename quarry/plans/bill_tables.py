@@ -43,7 +43,7 @@ def bill_status_overwrite(spark: SparkSession, tables_dir: str, out_path: str |
                           statuses: tuple[str, ...] = ("REVERSED", "FAILED")) -> DataFrame:
     """Rebuild only some status partitions of a status-partitioned bill table (dynamic partition overwrite)."""
     out_path = out_path or scratch_path(spark, "bill_status")
-    b = bills(spark, tables_dir).select("topic", "partition", "offset", "bill_no", "amount", "status")
+    b = bills(spark, tables_dir, only=("bill_no", "amount", "status"))
     b.write.mode("errorifexists").partitionBy("status").parquet(out_path)
     fresh = b.where(F.col("status").isin(*statuses) & (F.col("amount") != ""))
     fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("status").parquet(out_path)
@@ -56,7 +56,7 @@ def bill_table_append(spark: SparkSession, tables_dir: str, out_path: str | None
     """Create a settlement-day partitioned bill table from the main topic, then INSERT INTO it the adjustment bills."""
     out_path = out_path or scratch_path(spark, "bill_table")
     name = f"bills_by_settle_day_{uuid.uuid4().hex[:8]}"
-    b = bills(spark, tables_dir, extra=("settle_day",)).select(
+    b = bills(spark, tables_dir, extra=("settle_day",), only=("bill_no", "amount", "settle_day")).select(
         "topic", "partition", "offset", "bill_no", "amount", F.when(F.col("settle_day") != "", F.col("settle_day")).alias("settle_day"))
     (b.where(F.col("topic") == "flow-bills").write.format("parquet").partitionBy("settle_day")
      .option("path", out_path).saveAsTable(name))
@@ -75,7 +75,7 @@ def masked_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     many groups; the partial sums of squares are then added.
     """
     register(spark)
-    b = bills(spark, tables_dir).withColumn(
+    b = bills(spark, tables_dir, only=("account", "amount")).withColumn(
         "_salt", F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(SALT_BUCKETS)))
     part = b.groupBy("account", "_salt").agg(F.expr("sum_squares(amount)").alias("_sq"))
     return part.groupBy("account").agg(F.sum("_sq").alias("sq_sum")).select(

@@ -141,7 +141,7 @@ def currency_channel_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def status_type_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bill counts for the grouping sets (status), (txn_type) and (status, txn_type)."""
-    b = bills(spark, tables_dir)
+    b = bills(spark, tables_dir, only=("status", "txn_type"))
     sets = b.groupingSets([["status"], ["txn_type"], ["status", "txn_type"]], "status", "txn_type").agg(
         F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("n_bills")
     )
@@ -151,7 +151,7 @@ def status_type_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def account_first_last_bill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last bill of each account in arrival order, and its last non-empty memo."""
-    b = bills(spark, tables_dir)
+    b = bills(spark, tables_dir, only=("account", "ts", "bill_no", "memo"))
     arrival = F.struct("ts", "topic", "partition", "offset")
     has_memo = F.col("memo") != ""
     return b.groupBy("account").agg(
@@ -259,7 +259,7 @@ def bill_literal_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def channel_normalise(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trimmed upper-case channel, white-space-collapsed memo, its first word and length, and a tag."""
-    b = bills(spark, tables_dir)
+    b = bills(spark, tables_dir, only=("channel", "memo", "account"))
     memo_clean = F.regexp_replace(F.regexp_replace("memo", r"^[ \t\r\n]+|[ \t\r\n]+$", ""), r"[ \t\r\n]+", " ")
     channel_clean = F.upper(F.btrim("channel", F.lit(" ")))
     return b.select(
@@ -274,7 +274,7 @@ def channel_normalise(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bill_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bills by weekday and hour of bill time, with the number of distinct dates per slot."""
-    b = _timed_bills(spark, tables_dir)
+    b = _timed_bills(spark, tables_dir, only=("bill_ts",))
     return b.groupBy(F.date_format("bill_ts", "EEE").alias("weekday"), F.hour("bill_ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("n_bills"), F.count_distinct(F.to_date("bill_ts")).alias("days_active")
     )
@@ -294,7 +294,7 @@ def amount_magnitudes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bill_json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each bill as a JSON object, with one field read back by JSON path."""
-    b = bills(spark, tables_dir)
+    b = bills(spark, tables_dir, only=("bill_no", "account", "amount", "memo"))
     js = F.to_json(F.struct("bill_no", "account", "amount", "memo"))
     return b.select(*_key_cols(), js.alias("json")).withColumn(
         "account_back", F.get_json_object("json", "$.account")
@@ -303,7 +303,7 @@ def bill_json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bill_net_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net amount after fee, and the amount's share of the balance after the bill."""
-    b = bills(spark, tables_dir, extra=("fee", "balance"))
+    b = bills(spark, tables_dir, extra=("fee", "balance"), only=("amount", "fee", "balance"))
     amount, fee, balance = _amount(), B.as_decimal(F.col("fee")), B.as_decimal(F.col("balance"))
     share = F.when(balance != 0, F.round(F.try_divide(amount, balance), 6))
     return b.select(
@@ -315,7 +315,7 @@ def bill_net_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bill_size_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size class of the amount and kind of the transaction type, by simple CASE rules."""
-    b = bills(spark, tables_dir)
+    b = bills(spark, tables_dir, only=("amount", "txn_type"))
     a = _amount()
     size = (F.when(a.isNull(), "unknown").when(a < 0, "refund").when(a < 100, "small")
             .when(a < 1000, "medium").otherwise("large"))
@@ -326,7 +326,7 @@ def bill_size_class(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bills settled over a day after their bill time, or arriving over an hour after it."""
-    b = _timed_bills(spark, tables_dir, extra=("settle_day",))
+    b = _timed_bills(spark, tables_dir, extra=("settle_day",), only=("ts", "bill_ts", "settle_day"))
     b = (b.withColumn("settle_date", F.try_to_date(F.col("settle_day"), "yyyyMMdd"))
          .withColumn("lag", F.col("ts") - F.col("bill_ts")))
     late = (F.col("settle_date") > F.date_add(F.to_date("bill_ts"), 1)) | (F.col("lag") > F.expr("INTERVAL '1' HOUR"))
@@ -335,7 +335,7 @@ def late_settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bill_filter_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bills needing review: status not OK, or 1000..5000 in USD or EUR."""
-    b = bills(spark, tables_dir).withColumn("amount", _amount())
+    b = bills(spark, tables_dir, only=("status", "currency", "amount")).withColumn("amount", _amount())
     keep = (F.col("status") != "OK") | (
         F.col("amount").between(1000, 5000) & F.col("currency").isin("USD", "EUR")
     )
@@ -344,14 +344,14 @@ def bill_filter_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def memo_pattern_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bills whose memo contains 'refund' (case-sensitive) or starts with an ASCII digit."""
-    b = bills(spark, tables_dir)
+    b = bills(spark, tables_dir, only=("memo",))
     keep = F.col("memo").contains("refund") | F.col("memo").rlike("^[0-9]")
     return b.where(keep).select(*_key_cols(), "memo")
 
 
 def memo_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per memo word with its position; a memo without words gives one row of nulls."""
-    b = bills(spark, tables_dir)
+    b = bills(spark, tables_dir, only=("memo",))
     words = F.filter(F.split("memo", r"[ \t\r\n]+", -1), lambda w: w != "")
     return b.select(*_key_cols(), F.posexplode_outer(words).alias("pos", "word"))
 
@@ -362,7 +362,7 @@ def bill_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01, se
     The hash depends only on the seed and the message key, so the sample does
     not change with partitioning or file layout.
     """
-    b = bills(spark, tables_dir)
+    b = bills(spark, tables_dir, only=())
     u = (F.xxhash64(F.lit(seed), "topic", "partition", "offset").bitwiseAND(F.lit((1 << 53) - 1))
          / F.lit(float(1 << 53)))
     return b.where(u < F.lit(fraction)).select(*_key_cols())
@@ -382,7 +382,7 @@ def channel_currency_grid(spark: SparkSession, tables_dir: str, max_currencies:
     The grid is the product of the distinct channels and distinct currencies;
     the currency list is broadcast only after its size is checked.
     """
-    b = bills(spark, tables_dir)
+    b = bills(spark, tables_dir, only=("channel", "currency"))
     counts = b.groupBy("channel", "currency").agg(F.count(F.lit(1)).alias("n_bills"))
     channels = counts.select("channel").distinct()
     currencies = counts.select("currency").distinct()
@@ -444,7 +444,7 @@ def channel_lookup_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def heavy_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts whose total exceeds twice the mean account total (a scalar subquery)."""
-    b = bills(spark, tables_dir).withColumn("amt", _amount()).where(F.col("amt").isNotNull())
+    b = bills(spark, tables_dir, only=("account", "amount")).withColumn("amt", _amount()).where(F.col("amt").isNotNull())
     per = b.groupBy("account").agg(F.count(F.lit(1)).alias("n_bills"), F.sum("amt").cast("decimal(20,2)").alias("total"))
     mean = per.agg(F.avg("total").cast("decimal(24,6)").alias("mean_total"))
     return per.join(F.broadcast(mean), how="inner").where(F.col("total") > 2 * F.col("mean_total")).select(
@@ -525,7 +525,7 @@ def bill_offset_ledger(spark: SparkSession, tables_dir: str, path: str | None =
 
 def account_distinct_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct accounts and counterparties per UTC day (HyperLogLog++, mergeable)."""
-    b = _timed_bills(spark, tables_dir)
+    b = _timed_bills(spark, tables_dir, only=("account", "counterparty", "bill_ts"))
     return b.groupBy(F.to_date("bill_ts").alias("day")).agg(
         F.approx_count_distinct("account", rsd).alias("accounts"),
         F.approx_count_distinct("counterparty", rsd).alias("counterparties"),
@@ -534,7 +534,7 @@ def account_distinct_approx(spark: SparkSession, tables_dir: str, rsd: float = 0
 
 def amount_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 99th percentile of amounts per currency (rank error at most n / accuracy)."""
-    b = bills(spark, tables_dir).withColumn("amt", _amount()).where(F.col("amt").isNotNull())
+    b = bills(spark, tables_dir, only=("currency", "amount")).withColumn("amt", _amount()).where(F.col("amt").isNotNull())
     q = F.percentile_approx(F.col("amt").cast("double"), [0.5, 0.99], accuracy)
     return b.groupBy("currency").agg(F.count(F.lit(1)).alias("n_bills"), q.alias("_q")).select(
         "currency", "n_bills", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p99")
