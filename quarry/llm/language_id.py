@@ -7,8 +7,10 @@ training and prediction are table look-ups in numpy.
 
 Every text is cut into windows from its first to its last byte, and its score
 is the mean over them, weighted by their length.  The network is fitted on at
-most ``TRAINING_DOCUMENTS`` labelled texts.  Texts without a letter, null ones
-included, are ``und`` with score 0.  Without any labelled text all are ``und``.
+most ``TRAINING_DOCUMENTS`` labelled texts, with equal shares for all languages,
+so that rare ones are learned too.  Texts without a letter, null ones included,
+are ``und`` with score 0.  Without any labelled text all are ``und``.  Repeated
+rows are each predicted, alike.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import wordhash as H
 from quarry.llm.quality_model import held_out
+from quarry.llm.samples import draw
 from quarry.sources.tables import load
 
 WINDOW = 256
@@ -109,8 +112,8 @@ class Network:
 
 def train(docs: DataFrame, limit: int = TRAINING_DOCUMENTS) -> tuple[Network | None, list[str]]:
     """Fit a network on labelled texts; also returns the languages in class order."""
-    rows = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("text", "lang", "doc_id")
-    rows = rows.orderBy(F.xxhash64("doc_id")).limit(limit).select("text", "lang").toArrow()
+    rows = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("text", "lang")
+    rows = draw(rows, limit, "lang").toArrow()
     names = sorted(set(rows["lang"].to_pylist()))
     if not names:
         return None, names

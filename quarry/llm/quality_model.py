@@ -7,7 +7,8 @@ level by level.
 
 Labels serve only for fitting; language, source and identifier are never
 inputs.  Null and empty texts are scored by statistics of zero.  Without any
-label every score is one half.
+label every score is one half.  Repeated rows are each scored, alike; copies with
+the same statistics and label count once in fitting.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import wordhash as H
 from quarry.llm.quality_rules import text_statistics
+from quarry.llm.samples import draw
 from quarry.session import cut_lineage
 from quarry.sources.tables import load
 
@@ -148,8 +150,7 @@ def score(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
     """``(doc_id, held_out, score, predicted)`` per document, from labels ``(doc_id, quality)``."""
     described = cut_lineage(with_features(docs))
     known = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", F.col("quality").alias("label"))
-    rows = described.where(~held_out()).join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "label").limit(training_rows)
-    rows = rows.select("features", "label").toArrow()
+    rows = draw(described.where(~held_out()).join(known, "doc_id").select("features", "label"), training_rows).toArrow()
     x = rows["features"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, len(FEATURES))
     model = Trees(x, rows["label"].to_numpy().astype(float))
     arrays = (model.depth, model.base, model.feature, model.limit, model.value)
