@@ -7,6 +7,10 @@ that band on one side or the other, so each language gets a lower and an upper
 bound from the quartiles of its own documents, however few they are.  Documents
 without a language have no band, and the base rule alone decides on them.
 
+The model counts each different passage once, so that neither copies, near copies
+nor loops become more predictable than other prose, and clean documents stay
+however often they occur.
+
 There are 64 character classes, so at most 64**4 four-grams exist whatever the
 size of the corpus; that bounds the model that is sent to the executors.
 
@@ -30,6 +34,8 @@ from quarry.sources.tables import load
 ORDER = 4
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+# A passage ends after one word in so many, chosen by the word itself, so that near copies share their passages.
+PASSAGE_WORDS = 16
 # Half-width of a band beyond the quartiles: so many interquartile ranges, and at least this share of the median.
 BAND_RANGES = 5.0
 BAND_LEAST = 0.08
@@ -78,8 +84,24 @@ def four_grams(data: np.ndarray, offs: np.ndarray) -> np.ndarray:
     return code
 
 
+def passages(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``(passage)``: the different passages of all texts; every byte of a text lies in one."""
+
+    def cut(batches):
+        table = H.Powers()
+        for batch in batches:
+            for _, _, data, offs in H.pieces(batch.column(0)):
+                starts, ends, _ = H.runs(~H.SPACE[data], offs)
+                last = H.span_hashes(data, starts, ends, table) % np.uint64(PASSAGE_WORDS) == 0
+                edges = np.unique(np.concatenate([offs, starts[1:][last[:-1]]])).astype(np.int32)
+                own = pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+                yield pa.RecordBatch.from_arrays([own], ["passage"])
+
+    return docs.select(text).mapInArrow(cut, "passage binary").distinct()
+
+
 def count_grams(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``(gram, n)``: how often each four-gram occurs in all texts."""
+    """``(gram, n)``: how often each four-gram occurs in the different passages of all texts."""
 
     def count(batches):
         for batch in batches:
@@ -90,7 +112,7 @@ def count_grams(docs: DataFrame, text: str = "text") -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(grams.astype(np.int32)), pa.array(n.astype(np.int64))], ["gram", "n"])
 
-    return docs.select(text).mapInArrow(count, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return passages(docs, text).mapInArrow(count, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def kneser_ney(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -64,3 +64,20 @@ def test_counts_equal_a_plain_version(spark):
         lines = [line for line in text.split("\n") if WORD.search(line)]
         want = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(again))
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == want
+
+
+def test_copied_documents_are_kept(spark):
+    rows = [(i, _prose(i), "en") for i in range(600)]
+    rows += [(i, _prose(7), "en") for i in range(1000, 1060)]  # exact copies
+    rows += [(i, _prose(8).replace(" ", f" w{i} ", 1), "en") for i in range(2000, 2060)]  # near copies
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert quality_rules.score_documents(table).where("not kept").count() == 0
+
+
+def test_passages_hold_every_byte(spark):
+    texts = [_prose(1, n=300), " \n lead" + _prose(2), "é 中文 " * 3, " ", "", None]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    for text in texts:
+        parts = [bytes(r.passage).decode() for r in quality_rules.passages(table.where(F.col("text") == text)).collect()]
+        assert all(p in text for p in parts) and sum(map(len, set(parts))) <= len(text or "")
+    assert sum(len(r.passage) for r in quality_rules.passages(table.limit(1)).collect()) == len(texts[0])
