@@ -113,7 +113,8 @@ def test_a_line_near_only_to_removed_lines_stays(spark):
     assert [r.text for r in out] == [a, "", rows[2][1], ""] and {(r.gone, r.once, r.stay) for r in out} == {(1, 2, 3)}
 
 
-def test_near_lines_equal_brute_force(spark):
+@pytest.mark.parametrize("size", [40, 94, 126])
+def test_near_lines_equal_brute_force(spark, size):
     def distance(a, b):
         row = list(range(len(b) + 1))
         for i, x in enumerate(a, 1):
@@ -125,7 +126,7 @@ def test_near_lines_equal_brute_force(spark):
     rng = np.random.default_rng(9)
     lines = []
     for i in range(90):
-        text = list(_prose(i % 9, 9)[:40 + i % 4])
+        text = list(_prose(i % 9, size // 4)[:size + i % 4])
         for _ in range(i % 7):
             at = int(rng.integers(0, len(text)))
             text[at:at + int(rng.integers(0, 2))] = rng.choice(list("xyz"), int(rng.integers(0, 2))).tolist()
@@ -138,6 +139,12 @@ def test_near_lines_equal_brute_force(spark):
     assert [r.text for r in line_dedup.without_repeated_lines(table).where("n_removed = 0").orderBy("doc_id").collect()] == stay
 
 
+def test_long_lines_meet_under_few_keys(spark):
+    lines = spark.createDataFrame([(n, _prose(n, 90)[:n], n) for n in range(110, 300, 10)], "line_key long, line string, n int")
+    keys = sum(line_dedup.segment_keys(lines, 5, i).count() for i in range(6))
+    assert keys <= 25 * lines.count()
+
+
 def test_short_lines_go_when_they_repeat(spark):
     rows = [(1, "Made up.\n\nOne."), (2, "Made up.\n\n \nMade up!\nTwo."), (3, "Two.\nThree.\n\nThree.")]
     out = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.without_repeated_lines(
