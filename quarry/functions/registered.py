@@ -3,9 +3,10 @@
 * ``mask_code(code)``: keeps the first 2 and last 4 characters of a code and
   replaces each character between with ``*``; codes of 6 or fewer characters
   stay as they are.  A SQL function, so it runs inside generated code.
-* ``sum_squares(text)``: grouped aggregate, the sum of squares of the values
-  that parse as numbers (null when none does).  An Arrow-batched pandas
-  aggregate; callers split hot groups before it and add the partial sums.
+* ``sum_squares(texts)``: aggregate over the collected values of a group, the sum of
+  squares of those that parse as numbers (null when none does).  One call takes
+  the lists of many groups at once; callers split hot groups before it and add
+  the partial sums.
 """
 
 from __future__ import annotations
@@ -28,9 +29,9 @@ RETURN CASE WHEN char_length(code) <= 6 THEN code
 """
 
 
-def sum_of_squares(values: pd.Series) -> float:
-    s = pd.to_numeric(values, errors="coerce").dropna()
-    return float((s * s).sum()) if len(s) else None
+def sum_of_squares(lists: pd.Series) -> pd.Series:
+    numbers = pd.to_numeric(lists.explode(), errors="coerce").astype("float64")
+    return (numbers * numbers).groupby(level=0).sum(min_count=1)
 
 
 def register(spark: SparkSession) -> None:

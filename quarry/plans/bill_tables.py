@@ -64,19 +64,18 @@ def bill_table_append(spark: SparkSession, tables_dir: str, out_path: str | None
     return spark.table(name).select("topic", "partition", "offset", "bill_no", "amount", F.col("settle_day").cast("string"))
 
 
-# Buckets a hot account is spread over before its partial sums are added up.
-SALT_BUCKETS = 64
+# Offsets of one topic partition whose amounts are collected together.
+OFFSETS_TOGETHER = 10_000
 
 
 def masked_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Masked account codes and the sum of squared amounts through session-registered functions.
 
-    The aggregate runs per (account, salt) so a dominant account is split over
-    many groups; the partial sums of squares are then added.
+    The aggregate runs per account and block of offsets, so a dominant account is
+    split over many groups of bounded size; the partial sums of squares are then added.
     """
     register(spark)
-    b = bills(spark, tables_dir, only=("account", "amount")).withColumn(
-        "_salt", F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(SALT_BUCKETS)))
-    part = b.groupBy("account", "_salt").agg(F.expr("sum_squares(amount)").alias("_sq"))
+    b = bills(spark, tables_dir, only=("account", "amount")).withColumn("_block", F.expr(f"offset div {OFFSETS_TOGETHER}"))
+    part = b.groupBy("account", "topic", "partition", "_block").agg(F.expr("sum_squares(collect_list(amount))").alias("_sq"))
     return part.groupBy("account").agg(F.sum("_sq").alias("sq_sum")).select(
         "account", F.expr("mask_code(account)").alias("masked"), "sq_sum")

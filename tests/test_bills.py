@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from quarry.functions.registered import register
 from quarry.operators.grouping import group_transpose
 from quarry.plans import bills as P
 from quarry.plans import bills_sql
@@ -114,3 +115,10 @@ def test_amount_parsing(spark):
     df = spark.createDataFrame([("12.50",), ("",), ("4x",), ("-3",)], "a string")
     got = [r[0] for r in df.select(B.as_decimal(F.col("a"))).collect()]
     assert [None if g is None else float(g) for g in got] == [12.5, None, None, -3.0]
+
+
+def test_squares_of_many_groups_are_summed_in_one_call(spark):
+    register(spark)
+    rows = [(1, "3"), (1, "4.0"), (1, "n/a"), (2, ""), (2, None), (3, "1e2"), (4, None)]
+    got = spark.createDataFrame(rows, "k int, v string").groupBy("k").agg(F.expr("sum_squares(collect_list(v))")).collect()
+    assert dict(map(tuple, got)) == {1: 25.0, 2: None, 3: 10000.0, 4: None}
