@@ -52,6 +52,29 @@ def test_tail_source_caps_batches_and_resumes(spark, tmp_dir):
     assert _batches(later, f"{tmp_dir}/c") == {0: [102, 105, 108]}
 
 
+def test_batches_share_a_trigger_and_keep_their_size(spark, tmp_dir):
+    path = f"{tmp_dir}/rows"
+    _write(spark, path, 0, 25)
+    stream = tail_stream(spark, path, ["id"], maxRows=4, maxBatches=3, numbered=True)
+    seen = {}
+    query = stream.writeStream.foreachBatch(lambda df, n: seen.update({n: sorted(map(tuple, df.collect()))})).option(
+        "checkpointLocation", f"{tmp_dir}/a").start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert seen == {n: [(3 * i, i // 4, 3 * n) for i in range(12 * n, min(12 * n + 12, 25))] for n in range(3)}
+
+
+def test_changelog_of_shared_triggers_matches_batch_form(spark, tmp_dir):
+    path = f"{tmp_dir}/model_rows.parquet"
+    _write(spark, path, 0, 60)
+    changelog = tail_model_table(spark, path, f"{tmp_dir}/tail", max_rows=4, max_batches=6)
+    assert spark.read.parquet(changelog).select("trigger_no").distinct().count() == 3
+    assert as_counter(changelog_rows(spark, changelog).collect()) == as_counter(
+        models.model_changelog_sink(spark, str(tmp_dir), max_rows=4).collect())
+
+
 def test_tail_of_a_growing_table_matches_batch_form(spark, tmp_dir):
     path, out = f"{tmp_dir}/rows", f"{tmp_dir}/tail"
     spark.createDataFrame([], SCHEMA).write.parquet(path)
