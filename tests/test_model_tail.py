@@ -75,6 +75,15 @@ def test_changelog_of_shared_triggers_matches_batch_form(spark, tmp_dir):
         models.model_changelog_sink(spark, str(tmp_dir), max_rows=4).collect())
 
 
+def test_names_of_a_late_row_join_their_group_across_triggers(spark, tmp_dir):
+    path, late = f"{tmp_dir}/rows", T0 - datetime.timedelta(days=1)
+    rows = [(i, f"m-{i}", late if i in (0, 5, 11) else T0, None) for i in range(12)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(path)
+    changelog = tail_model_table(spark, path, f"{tmp_dir}/tail", max_rows=2, max_batches=3)
+    assert {r.creatTime: r.names for r in latest_names(spark, changelog).collect()} == {
+        late: "[m-0, m-5, m-11]", T0: f"[{', '.join(f'm-{i}' for i in range(12) if i not in (0, 5, 11))}]"}
+
+
 def test_tail_of_a_growing_table_matches_batch_form(spark, tmp_dir):
     path, out = f"{tmp_dir}/rows", f"{tmp_dir}/tail"
     spark.createDataFrame([], SCHEMA).write.parquet(path)
