@@ -3,7 +3,8 @@
 The messages are numbered in the order of their arrival and written once in that
 order; the stream then reads them by number.  A batch stands for ``seconds`` of the
 replay's own clock, which runs as fast as the batches do unless the trigger of the
-stream holds it back.
+stream holds it back.  A trigger sends one batch, or up to ``max_batches`` of them where
+the replay need not keep to a real clock.
 """
 
 from __future__ import annotations
@@ -19,9 +20,11 @@ from quarry.sources.tables import load
 
 PER_SECOND = 10
 SECONDS_PER_BATCH = 600
+BATCHES_PER_TRIGGER = 100
 
 
-def paced_stream(messages: DataFrame, folder: str, per_second: int = PER_SECOND, seconds: int = SECONDS_PER_BATCH) -> DataFrame:
+def paced_stream(messages: DataFrame, folder: str, per_second: int = PER_SECOND, seconds: int = SECONDS_PER_BATCH,
+                 max_batches: int = 1) -> DataFrame:
     """A stream of each message once with ``seq`` and ``send_second``, ``seconds`` times ``per_second`` of them a batch."""
     once = cut_lineage(B.distinct_messages(messages.select(*B.MESSAGE_KEY, "timestamp", "value")).withColumn(
         "arrival", F.unix_micros("timestamp")))
@@ -29,7 +32,8 @@ def paced_stream(messages: DataFrame, folder: str, per_second: int = PER_SECOND,
     numbered = dense_positions(once, order, quantile_bucket(once, "arrival"), "seq")
     columns = [*B.MESSAGE_KEY, "seq", "value"]
     numbered.select(columns).repartitionByRange("seq").sortWithinPartitions("seq").write.parquet(folder)
-    sent = tail_stream(messages.sparkSession, folder, columns, idColumn="seq", maxRows=per_second * seconds)
+    sent = tail_stream(messages.sparkSession, folder, columns, idColumn="seq", maxRows=per_second * seconds,
+                       maxBatches=max_batches)
     return sent.select(*B.MESSAGE_KEY, "seq", F.expr(f"seq div {per_second}").alias("send_second"), "value")
 
 
@@ -37,7 +41,7 @@ def bill_paced_replay(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Send all stored messages at ten a second; return them as they were received."""
     use_utc(spark)
     out_dir = out_dir or scratch_path(spark, "paced_replay")
-    stream = paced_stream(load(spark, tables_dir, "bill_messages"), f"{out_dir}/ordered")
+    stream = paced_stream(load(spark, tables_dir, "bill_messages"), f"{out_dir}/ordered", max_batches=BATCHES_PER_TRIGGER)
     query = stream.writeStream.format("parquet").option("path", f"{out_dir}/received").option(
         "checkpointLocation", f"{out_dir}/checkpoint").start()
     try:

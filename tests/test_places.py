@@ -68,3 +68,16 @@ def test_replay_sends_the_set_number_each_second(spark, tmp_dir):
     got = sorted((r for batch in sent.values() for r in batch), key=lambda r: r.seq)
     assert [r.seq for r in got] == list(range(47)) and all(r.send_second == r.seq // 10 for r in got)
     assert [r.offset for r in got] == sorted(range(47), key=lambda o: (o // 9, "b" if o % 2 else "a", o))
+
+
+def test_replay_sends_several_batches_in_one_trigger(spark, tmp_dir):
+    rows = [message("a", 0, o, b"x", ts=datetime.datetime(2026, 3, 1, 0, 0, o)) for o in range(47)]
+    sent = {}
+    stream = paced_stream(spark.createDataFrame(rows, MESSAGE_SCHEMA), f"{tmp_dir}/ordered", seconds=1, max_batches=3)
+    query = stream.writeStream.foreachBatch(lambda df, n: sent.update({n: sorted(r.seq for r in df.collect())})).option(
+        "checkpointLocation", f"{tmp_dir}/checkpoint").start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sent == {0: list(range(30)), 1: list(range(30, 47))}
