@@ -1,7 +1,7 @@
 """Graph jobs on edge tables ``(src, dst[, weight])`` as iterated joins and aggregates.
 
-Iterative jobs cut their lineage every round with ``checkpoint()`` into the
-session's checkpoint folder and stop on convergence.  Paths double their length
+Iterative jobs write the result of every round to the shared folder, read it back
+and stop on convergence.  Paths double their length
 each round, so a route of n steps takes about log2(n) rounds.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import cut_lineage as _cut
+from quarry.session import keep_round as _cut
 
 MAX_ROUNDS = 200
 

@@ -19,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, keep_round
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -77,7 +77,7 @@ def _common_prefixes(ranks: DataFrame, levels: list[tuple[int, DataFrame]], keys
     for length, level in reversed(levels):
         a = level.select("text_no", F.col("pos").alias("at_a"), F.col("rank").alias("rank_a"))
         b = level.select("text_no", F.col("pos").alias("at_b"), F.col("rank").alias("rank_b"))
-        pairs = cut_lineage(
+        pairs = keep_round(
             pairs.withColumn("at_a", F.col("pos") + F.col("lcp")).withColumn("at_b", F.col("other") + F.col("lcp"))
             .join(a, ["text_no", "at_a"], "left").join(b, ["text_no", "at_b"], "left")
             .withColumn("lcp", F.col("lcp") + F.when(F.col("rank_a") == F.col("rank_b"), length).otherwise(0))
@@ -98,6 +98,6 @@ def long_suffix_arrays(texts: DataFrame) -> DataFrame:
     ranks, length, levels = cut_lineage(_first_ranks(keys)), FIRST_CHARS, []
     while not ranks.where("shared").isEmpty():
         levels.append((length, ranks.where("shared").select("text_no", "pos", "rank")))
-        ranks = cut_lineage(_double(ranks, length))
+        ranks = keep_round(_double(ranks, length))
         length *= 2
     return _common_prefixes(ranks, levels, keys)

@@ -1,6 +1,7 @@
 import itertools
 import math
 import random
+import re
 
 from quarry.operators import graph as G
 
@@ -120,3 +121,11 @@ def test_routes_to_targets_agree_with_all_pairs(spark):
         if r.route:
             assert r.route[0] == r.node and r.route[-1] == r.target and len(set(r.route)) == len(r.route)
             assert sum(weight[x] for x in zip(r.route, r.route[1:])) == r.dist
+
+
+def test_estimated_sizes_do_not_multiply_over_the_rounds(spark, capsys):
+    chain = spark.range(40).selectExpr("id as src", "id + 1 as dst", "1L as weight")
+    for result in (G.connected_components(chain), G.routes_to(chain, spark.createDataFrame([(9,)], "target long"))):
+        result.explain("cost")
+        sizes = re.findall(r"sizeInBytes=([^ ]+) (\w+)", capsys.readouterr().out)
+        assert sizes and all("E+" not in number and unit in ("B", "KiB", "MiB", "GiB") for number, unit in sizes)
