@@ -6,8 +6,8 @@ suffix)`` differ exactly there.  A block holds at most one word per letter, so
 the self-join emits only true neighbour pairs.
 
 Suffix arrays of documents up to ``LONG_TEXT`` characters are built inside tasks
-with NumPy (prefix doubling on code points, then the longest common prefixes from
-the stored rank levels), so they need no shuffle.  Longer documents are spread
+with NumPy (several characters packed into one number, prefix doubling, then the longest
+common prefixes from the stored rank levels), so they need no shuffle.  Longer documents are spread
 over many tasks by ``quarry.operators.suffixes``.  Every text is processed whole.
 """
 
@@ -103,52 +103,65 @@ def shortest_chain(neighbours: DataFrame, first: str, second: str) -> DataFrame:
 
 # --- suffix arrays -------------------------------------------------------------
 
-def _suffix_array(codes: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Suffix array by prefix doubling; also the rank arrays of every level (prefix lengths 1, 2, 4, ...)."""
-    n = len(codes)
-    _, rank = np.unique(codes, return_inverse=True)
-    rank = rank.astype(np.int64)
-    levels = [rank]
-    k = 1
-    sa = np.argsort(rank, kind="stable")
-    while k < n:
-        second = np.full(n, -1, dtype=np.int64)
-        second[: n - k] = rank[k:]
-        sa = np.lexsort((second, rank))
-        key_r, key_s = rank[sa], second[sa]
-        diff = np.empty(n, dtype=bool)
-        diff[0] = False
-        diff[1:] = (key_r[1:] != key_r[:-1]) | (key_s[1:] != key_s[:-1])
-        new = np.empty(n, dtype=np.int64)
-        new[sa] = np.cumsum(diff)
-        rank = new
+def _packed(codes: np.ndarray) -> tuple[np.ndarray, int, int]:
+    """The first characters of every suffix in one number that sorts as they do, how many those are, and their bits.
+
+    One more number, for the empty suffix, is 0, as is the place of each character after the end.
+    """
+    letters, inner = np.unique(codes, return_inverse=True)
+    bits = len(letters).bit_length()
+    width = 64 // bits
+    padded = np.zeros(len(codes) + width, np.uint64)
+    padded[:len(codes)] = inner + 1
+    keys = np.zeros(len(codes) + 1, np.uint64)
+    for i in range(width):
+        keys = keys << np.uint64(bits) | padded[i:i + len(keys)]
+    return keys, width, bits
+
+
+def _suffix_array(keys: np.ndarray, width: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Suffix array by prefix doubling; also the ranks by the first ``width``, 2 * ``width``, ... characters.
+
+    A rank is the place of the first suffix that begins alike.  Each round sorts only
+    the suffixes that still share theirs.
+    """
+    n = len(keys) - 1
+    sa = np.argsort(keys[:n])
+    order, at, suffixes = keys[sa], np.arange(n), sa
+    rank = np.full(n + 1, -1, np.int32)
+    levels = []
+    while True:
+        first = np.ones(len(at) + 1, bool)
+        first[1:-1] = order[1:] != order[:-1]
+        rank = rank.copy()
+        rank[suffixes] = np.maximum.accumulate(np.where(first[:-1], at, 0))
+        shared = ~(first[:-1] & first[1:])
+        if not shared.any():
+            return sa, levels
         levels.append(rank)
-        k *= 2
-        if rank.max() == n - 1:
-            break
-    if n == 1:
-        sa = np.array([0])
-    return sa, levels
-
-
-def _lcp(sa: np.ndarray, levels: list[np.ndarray]) -> np.ndarray:
-    """Common prefix length of each suffix with the one before it, from the rank levels."""
-    n = len(sa)
-    lcp = np.zeros(n, dtype=np.int64)
-    if n < 2:
-        return lcp
-    i = sa[1:].copy()
-    j = sa[:-1].copy()
-    length = np.zeros(n - 1, dtype=np.int64)
-    for h in range(len(levels) - 1, -1, -1):
-        step = 1 << h
-        r = levels[h]
-        ok = (i + length + step <= n) & (j + length + step <= n)
-        ii = np.minimum(i + length, n - 1)
-        jj = np.minimum(j + length, n - 1)
-        ok &= r[ii] == r[jj]
-        length = length + np.where(ok, step, 0)
-    lcp[1:] = length
+        at, suffixes = at[shared], suffixes[shared]
+        following = rank[np.minimum(suffixes + (width << len(levels) - 1), n)]
+        order = rank[suffixes].astype(np.int64) * (n + 1) + following + 1
+        by_order = np.argsort(order)
+        order, suffixes = order[by_order], suffixes[by_order]
+        sa[at] = suffixes
+
+
+def _lcp(sa: np.ndarray, levels: list[np.ndarray], keys: np.ndarray, width: int, bits: int) -> np.ndarray:
+    """Common prefix length of each suffix with the one before it: in ever shorter steps, then inside the keys."""
+    a, b = sa[1:].copy(), sa[:-1].copy()
+    if levels:
+        alike = np.flatnonzero(levels[0][a] == levels[0][b])
+        i, j = a[alike], b[alike]
+        for h in range(len(levels) - 1, -1, -1):
+            step = np.where(levels[h][i] == levels[h][j], width << h, 0)
+            i, j = i + step, j + step
+        a[alike], b[alike] = i, j
+    differ = keys[a] ^ keys[b]
+    lcp = np.zeros(len(sa), np.int64)
+    lcp[1:] = a - sa[1:]
+    for left in range(1, width):
+        lcp[1:] += differ < np.uint64(1 << bits * left)
     return lcp
 
 
@@ -158,9 +171,9 @@ def code_points(text: str) -> np.ndarray:
 
 
 def suffix_rows(text: str) -> tuple[np.ndarray, np.ndarray]:
-    codes = code_points(text)
-    sa, levels = _suffix_array(codes)
-    return sa, _lcp(sa, levels)
+    keys, width, bits = _packed(code_points(text))
+    sa, levels = _suffix_array(keys, width)
+    return sa, _lcp(sa, levels, keys, width, bits)
 
 
 def _long_texts(docs: DataFrame, id_col: str, text_col: str, long_text: int) -> DataFrame | None:

@@ -1,4 +1,6 @@
+import os
 import random
+import tracemalloc
 
 from quarry.operators import text as X
 
@@ -73,3 +75,23 @@ def test_long_documents_over_many_tasks_give_the_same_rows(spark):
     for operator in (X.suffix_arrays, X.longest_repeats):
         want = sorted(map(tuple, operator(docs).collect()))
         assert sorted(map(tuple, operator(docs, long_text=5).collect())) == want
+
+
+def test_suffixes_of_small_and_large_alphabets_share_the_right_prefixes():
+    rnd = random.Random(5)
+    for letters in (1, 2, 5, 60, 300, 70_000):
+        part = "".join(chr(0x10000 + rnd.randrange(letters)) for _ in range(60))
+        text = part + part[:41] + "b" + part
+        want = sorted(range(len(text)), key=lambda i: text[i:])
+        sa, lcp = X.suffix_rows(text)
+        assert sa.tolist() == want
+        assert lcp.tolist() == [0] + [len(os.path.commonprefix([text[a:], text[b:]])) for a, b in zip(want, want[1:])]
+
+
+def test_suffix_array_memory_of_a_repetitive_text():
+    text = "a line that is repeated. " * 4_000
+    tracemalloc.start()
+    X.suffix_rows(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 170 * len(text)
