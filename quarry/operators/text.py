@@ -19,7 +19,6 @@ import numpy as np
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarry.operators.suffixes import long_suffix_arrays
 from quarry.session import cut_lineage as _cut
@@ -231,37 +230,28 @@ def longest_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return rows if long is None else rows.unionByName(_long_repeats(long))
 
 
+def _longest_repeat(text: str) -> tuple[int, str, int | None]:
+    sa, lcp = suffix_rows(text)
+    best = int(lcp.max())
+    if best == 0:
+        return 0, "", None
+    hi = r = int(np.argmax(lcp == best))
+    while hi + 1 < len(lcp) and lcp[hi + 1] >= best:
+        hi += 1
+    return best, text[sa[r]: sa[r] + best], int(sa[r - 1:hi + 1].min())
+
+
 def _longest_repeats_in_tasks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     def build(batches):
-        import pandas as pd
+        import pyarrow as pa
 
-        for pdf in batches:
-            out = {"doc_id": [], "length": [], "passage": [], "first_pos": []}
-            for doc_id, text in zip(pdf[id_col], pdf[text_col]):
-                if text is None or len(text) == 0:
-                    continue
-                sa, lcp = suffix_rows(text)
-                best = int(lcp.max()) if len(lcp) else 0
-                out["doc_id"].append(doc_id)
-                out["length"].append(best)
-                if best == 0:
-                    out["passage"].append("")
-                    out["first_pos"].append(None)
-                    continue
-                r = int(np.argmax(lcp == best))
-                lo = r - 1
-                hi = r
-                while hi + 1 < len(lcp) and lcp[hi + 1] >= best:
-                    hi += 1
-                start = int(sa[lo:hi + 1].min())
-                out["passage"].append(text[sa[r]: sa[r] + best])
-                out["first_pos"].append(start)
-            if out["doc_id"]:
-                yield pd.DataFrame({"doc_id": pd.Series(out["doc_id"], dtype="int64"),
-                                    "length": pd.Series(out["length"], dtype="int64"),
-                                    "passage": out["passage"],
-                                    "first_pos": pd.Series(out["first_pos"], dtype="Int64")})
-
-    schema = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("length", T.LongType()),
-                           T.StructField("passage", T.StringType()), T.StructField("first_pos", T.LongType())])
-    return docs.select(F.col(id_col), F.col(text_col)).mapInPandas(build, schema)
+        for batch in batches:
+            found = [_longest_repeat(text.as_py()) for text in batch.column(1)]  # one text at a time in Python's memory
+            columns = list(zip(*found)) or [()] * 3
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *map(pa.array, columns, (pa.int64(), pa.string(), pa.int64()))],
+                names=["doc_id", "length", "passage", "first_pos"])
+
+    schema = "doc_id bigint, length bigint, passage string, first_pos bigint"
+    return docs.where(F.char_length(text_col) > 0).select(
+        F.col(id_col).cast("bigint"), F.col(text_col)).mapInArrow(build, schema)
